@@ -109,6 +109,10 @@ class TrainingParams:
     patience: int = 150
     seed: int = 42
     max_bins: int = 64
+    # Smallest leaf: keeps deep trees from fitting single listings.
+    min_instances_per_node: int = 20
+    # Refit at the best validation round; False keeps every round fitted.
+    keep_best: bool = True
     categorical: tuple = field(default=CATEGORICAL_FEATURES)
 
 

@@ -43,7 +43,7 @@ LABEL = "label"
 PREDICTION = "prediction"
 SCALED = "_y"
 # Label scale: this many mean absolute deviations make one unit.
-SCALE_MADS = 4.0
+SCALE_MADS = 1.0
 # First fit length when searching for the best round count.
 FIRST_FIT_ROUNDS = 200
 TARGET_SMOOTHING = 20.0
@@ -203,7 +203,7 @@ def _gbt(params: TrainingParams, rounds: int) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="_f_vec", labelCol=SCALED, predictionCol="_f_raw", lossType="absolute",
         maxIter=rounds, stepSize=params.learning_rate, maxDepth=params.depth, maxBins=params.max_bins,
-        seed=params.seed, cacheNodeIds=True,
+        seed=params.seed, cacheNodeIds=True, minInstancesPerNode=params.min_instances_per_node,
     )
 
 
@@ -261,7 +261,9 @@ def fit_rent_model(split_matrix: DataFrame, params: TrainingParams = TrainingPar
         if rounds >= params.max_rounds:
             break
         rounds = min(params.max_rounds, max(2 * rounds, best + params.patience))
-    if best != gbt.getNumTrees:
+    if not params.keep_best:
+        best = gbt.getNumTrees
+    elif best != gbt.getNumTrees:
         gbt = _gbt(params, best).fit(train_x)
     train_x.unpersist()
     valid_x.unpersist()
