@@ -102,6 +102,23 @@ def hourly_quartiles(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def hourly_market(snapshots: DataFrame) -> DataFrame:
+    """Per clock hour: snapshots, distinct listings and rounded rent quartiles, in one pass."""
+    q = F.percentile(RENT, list(QUARTILES))
+    return snapshots.groupBy(clock_hour().alias("time")).agg(
+        F.count(F.lit(1)).alias("total_snapshots"),
+        F.count_distinct(ID).alias("unique_listings"),
+        q.alias("q"),
+    ).select(
+        "time",
+        "total_snapshots",
+        "unique_listings",
+        rounded_long(F.col("q")[0]).alias("p25"),
+        rounded_long(F.col("q")[1]).alias("median"),
+        rounded_long(F.col("q")[2]).alias("p75"),
+    )
+
+
 def price_band(rent: Column) -> Column:
     """Label of the rent band; upper bounds are strict."""
     expr = None

@@ -187,3 +187,16 @@ SELECT series,
 FROM long
 GROUP BY series
 """
+
+HOURLY_MARKET_SQL = """
+SELECT date_trunc('hour', collected_at) AS time,
+       count(*) AS total_snapshots,
+       count(DISTINCT external_id) AS unique_listings,
+       CAST(round_even(quantile_cont(monthly_rent, 0.25), 0) AS BIGINT) AS p25,
+       CAST(round_even(quantile_cont(monthly_rent, 0.5), 0) AS BIGINT) AS median,
+       CAST(round_even(quantile_cont(monthly_rent, 0.75), 0) AS BIGINT) AS p75
+FROM price_snapshots
+GROUP BY 1
+"""
+
+STREAM_MARKET_SQL = HOURLY_MARKET_SQL
