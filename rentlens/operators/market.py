@@ -12,7 +12,7 @@ map entry per distinct rent, not one per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.config import HIGH_RENT_FLOOR, HIGH_RENT_TOP, LOW_HIGH_EDGE, PRICE_BANDS
@@ -201,3 +201,36 @@ def series_summary(volume: DataFrame) -> DataFrame:
         F.max("value").cast("double").alias("max"),
         F.max_by("value", "time").cast("double").alias("last"),
     )
+
+
+def price_changes(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Every change of rent between consecutive snapshots of a listing.
+
+    Consecutive means ordered by collection time (then rent). One promoted
+    listing can hold a large share of all snapshots, so the window never spans
+    a whole listing: rows are windowed per (listing, time bucket), and the
+    first row of each bucket takes its predecessor from the last row of the
+    listing's previous bucket, found over a table with one row per bucket.
+    """
+    key = ["source", ID]
+    bucket = F.floor(F.unix_seconds(F.col(TS)) / F.lit(bucket_seconds)).cast("long")
+    rows = snapshots.select(*key, RENT, TS, bucket.alias("_b"))
+    in_bucket = Window.partitionBy(*key, "_b").orderBy(TS, RENT)
+    rows = rows.withColumns({
+        "_prev": F.lag(RENT).over(in_bucket),
+        "_first": F.row_number().over(in_bucket) == 1,
+    })
+    tails = rows.groupBy(*key, "_b").agg(F.max_by(RENT, F.struct(TS, RENT)).alias("_last"))
+    tails = tails.withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy(*key).orderBy("_b"))
+    ).select(*key, "_b", "_before")
+    joined = rows.join(tails, [*key, "_b"], "left")
+    previous = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
+    return joined.select(
+        *key,
+        F.col(TS).alias("changed_at"),
+        previous.alias("old_rent"),
+        F.col(RENT).alias("new_rent"),
+    ).filter(F.col("old_rent").isNotNull() & (F.col("old_rent") != F.col("new_rent"))).withColumn(
+        "change", F.col("new_rent") - F.col("old_rent")
+    )

@@ -43,7 +43,7 @@ LABEL = "label"
 PREDICTION = "prediction"
 SCALED = "_y"
 # Label scale: this many mean absolute deviations make one unit.
-SCALE_MADS = 1.0
+SCALE_MADS = 3.0
 # First fit length when searching for the best round count.
 FIRST_FIT_ROUNDS = 200
 TARGET_SMOOTHING = 20.0

@@ -66,15 +66,19 @@ def training_set(
     )
     rows = eligible.drop("metro", "metro_distance_m").join(enriched, ["source", "external_id"], "left")
     rows = spatial.with_center_distance(rows).select(*TRAINING_COLUMNS)
-    order = [
+    if limit and limit > 0:
+        return order_newest_first(rows).limit(limit)
+    return order_newest_first(rows) if ordered else rows
+
+
+def order_newest_first(rows: DataFrame) -> DataFrame:
+    """Published time descending (NULLs last), then first seen descending, then key."""
+    return rows.orderBy(
         F.col("published_at").desc_nulls_last(),
         F.col("first_seen_at").desc(),
         F.col("source"),
         F.col("external_id"),
-    ]
-    if limit and limit > 0:
-        return rows.orderBy(*order).limit(limit)
-    return rows.orderBy(*order) if ordered else rows
+    )
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

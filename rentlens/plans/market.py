@@ -77,6 +77,11 @@ def approx_hourly_active_listings(spark: SparkSession, data_dir: str) -> DataFra
     return m.approx_hourly_active_listings(snapshots(spark, data_dir))
 
 
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rent change between consecutive snapshots of each listing."""
+    return m.price_changes(snapshots(spark, data_dir))
+
+
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.series_summary(m.hourly_volume(snapshots(spark, data_dir)))
 
@@ -200,3 +205,13 @@ GROUP BY 1
 """
 
 STREAM_MARKET_SQL = HOURLY_MARKET_SQL
+
+PRICE_CHANGES_SQL = """
+SELECT source, external_id, changed_at, old_rent, new_rent, new_rent - old_rent AS change
+FROM (
+  SELECT source, external_id, collected_at AS changed_at, monthly_rent AS new_rent,
+         lag(monthly_rent) OVER (PARTITION BY source, external_id ORDER BY collected_at, monthly_rent) AS old_rent
+  FROM price_snapshots
+)
+WHERE old_rent IS NOT NULL AND old_rent <> new_rent
+"""

@@ -9,7 +9,9 @@ from rentlens.operators import features as feat
 from rentlens.operators import ingest as ing
 from rentlens.operators import spatial
 from rentlens.operators import training_data as td
-from rentlens.session import read_table
+from rentlens.config import MAX_AGE_DAYS
+from rentlens.session import read_table, table_path, workspace
+from rentlens.sources.tables import input_key, materialized
 
 
 def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +22,18 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metro_stations")
 
 
-def training_rows(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
-    """The training set with default parameters; fails when it is empty."""
-    rows = td.training_set(scanned(spark, data_dir), stations(spark, data_dir), ordered=ordered)
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set with default parameters, written once per input version.
+
+    Fails when no listing qualifies.
+    """
+    key = input_key(spark, [table_path(data_dir, "listings"), table_path(data_dir, "metro_stations")],
+                    extra=f"{td.DEFAULT_AS_OF.isoformat()}|{MAX_AGE_DAYS}")
+    rows = materialized(
+        spark,
+        f"{workspace(spark)}/derived/training_set/{key}",
+        lambda: td.training_set(scanned(spark, data_dir), stations(spark, data_dir), ordered=False),
+    )
     return td.require_rows(rows, "training set")
 
 
@@ -47,9 +58,8 @@ def eligible_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return td.require_rows(
-        td.training_set(scanned(spark, data_dir), stations(spark, data_dir), ordered=True), "training set"
-    )
+    """The training set, newest first."""
+    return td.order_newest_first(training_rows(spark, data_dir))
 
 
 def drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

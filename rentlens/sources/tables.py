@@ -102,3 +102,33 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
         + [T.StructField("month", T.StringType()), T.StructField("batch_id", T.LongType())]
     )
     return spark.read.schema(full).parquet(root)
+
+
+def input_key(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A key for derived data: the files behind ``paths`` (immutable once written) and ``extra``."""
+    import hashlib
+
+    files = []
+    for p in paths:
+        files.extend(sorted(spark.read.parquet(p).inputFiles()))
+    return hashlib.sha1(("\n".join(files) + "\n" + extra).encode()).hexdigest()
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
+def materialized(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read ``path`` if a finished write is there; otherwise write ``build()`` to it first.
+
+    Used for derived tables many jobs share (keyed by their inputs), which also
+    cuts the lineage of everything built on them.
+    """
+    if not committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

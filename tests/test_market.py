@@ -19,6 +19,7 @@ CASES = [
     ("low_high_split", jobs.LOW_HIGH_SPLIT_SQL, False),
     ("high_rent_frequencies", jobs.HIGH_RENT_FREQUENCIES_SQL, True),
     ("series_summary", jobs.SERIES_SUMMARY_SQL, False),
+    ("price_changes", jobs.PRICE_CHANGES_SQL, False),
 ]
 
 
@@ -93,3 +94,13 @@ def test_empty_history(spark):
     assert m.total_snapshots(empty).first()[0] == 0
     assert m.median_rent(empty).first()[0] is None
     assert m.hourly_volume(empty).count() == 0
+
+
+def test_price_changes_across_bucket_edges(spark):
+    from datetime import datetime
+
+    rows = [("feed_a", "1", r, datetime(2024, 1, 1, h, 59 if h % 2 else 0)) for h, r in
+            enumerate([100, 100, 120, 120, 90, 95])]
+    df = spark.createDataFrame(rows, "source string, external_id string, monthly_rent long, collected_at timestamp")
+    got = [(r.old_rent, r.new_rent) for r in m.price_changes(df, bucket_seconds=3600).orderBy("changed_at").collect()]
+    assert got == [(100, 120), (120, 90), (90, 95)]
