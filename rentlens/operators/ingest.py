@@ -17,7 +17,6 @@ from rentlens.functions import text as tx
 from rentlens.schemas import (
     LISTING_COLUMNS,
     LISTING_VALUE_COLUMNS,
-    OBSERVATION_COLUMNS,
     RAW_COLUMNS,
     SCAN_COLUMNS,
     SNAPSHOT_COLUMNS,
