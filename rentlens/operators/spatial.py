@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentlens.config import CITY
 from rentlens.functions import geo
-from rentlens.session import new_run_dir
+from rentlens.session import new_run_dir, spread
 
 # (latitude step, longitude step) of each grid level, in degrees. The last
 # level has three cells per axis, so its 3x3 block is the whole globe.
@@ -74,9 +74,9 @@ def nearest_station(
     run_dir = new_run_dir(spark, "nearest_station")
     st = station_points(stations)
     small = st.count() <= MAX_BROADCAST_STATIONS
-    remaining = points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+    remaining = spread(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         *keys, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")
-    )
+    ))
     resolved_parts = []
     for level, (lat_step, lon_step) in enumerate(GRID_LEVELS):
         final = level == len(GRID_LEVELS) - 1

@@ -65,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run's outputs, never shared with another run."""
     return f"{workspace(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work.
+
+    Only when the input has fewer partitions than the cluster can run at once
+    (a few large files); on big inputs the scan already yields enough tasks and
+    nothing changes.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
