@@ -234,3 +234,44 @@ def price_changes(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     ).filter(F.col("old_rent").isNotNull() & (F.col("old_rent") != F.col("new_rent"))).withColumn(
         "change", F.col("new_rent") - F.col("old_rent")
     )
+
+
+def station_rent_index(snapshots: DataFrame, listing_stations: DataFrame) -> DataFrame:
+    """Median rent per square metre per nearest station and month.
+
+    ``listing_stations`` has one row per listing: source, external_id,
+    station_id, station_name and area. Snapshots are first reduced to counts
+    per (listing, month, rent), so a listing seen millions of times becomes a
+    handful of rows before the join; the median is then weighted by those
+    counts. Listings without a positive area or a station are left out.
+    """
+    key = ["source", ID]
+    counted = snapshots.groupBy(*key, F.date_format(TS, "yyyy-MM").alias("month"), RENT).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    dims = listing_stations.filter(F.col("area") > 0).select(*key, "station_id", "station_name", "area")
+    joined = counted.join(dims, key).withColumn("_per_m2", F.col(RENT) / F.col("area"))
+    return joined.groupBy("station_id", "station_name", "month").agg(
+        F.sum("_n").cast("long").alias("snapshots"),
+        F.count_distinct(*key).alias("listings"),
+        F.bround(F.percentile("_per_m2", 0.5, F.col("_n")), 2).alias("median_rent_per_m2"),
+    )
+
+
+def listing_lifetimes(snapshots: DataFrame) -> DataFrame:
+    """Per listing: first and last snapshot, days on market, snapshots and price changes."""
+    key = ["source", ID]
+    spans = snapshots.groupBy(*key).agg(
+        F.min(TS).alias("first_seen"),
+        F.max(TS).alias("last_seen"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    changes = price_changes(snapshots).groupBy(*key).agg(F.count(F.lit(1)).alias("price_changes"))
+    return spans.join(changes, key, "left").select(
+        *key,
+        "first_seen",
+        "last_seen",
+        ((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / 86_400_000_000.0).alias("days_on_market"),
+        "snapshots",
+        F.coalesce("price_changes", F.lit(0)).cast("long").alias("price_changes"),
+    )

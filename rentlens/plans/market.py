@@ -82,6 +82,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.price_changes(snapshots(spark, data_dir))
 
 
+def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: time on market, snapshots and price changes."""
+    return m.listing_lifetimes(snapshots(spark, data_dir))
+
+
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.series_summary(m.hourly_volume(snapshots(spark, data_dir)))
 
@@ -215,3 +220,17 @@ FROM (
 )
 WHERE old_rent IS NOT NULL AND old_rent <> new_rent
 """
+
+LISTING_LIFETIMES_SQL = f"""
+WITH spans AS (
+  SELECT source, external_id, min(collected_at) AS first_seen, max(collected_at) AS last_seen,
+         count(*) AS snapshots
+  FROM price_snapshots GROUP BY ALL
+), changes AS (
+  SELECT source, external_id, count(*) AS n FROM ({PRICE_CHANGES_SQL}) GROUP BY ALL
+)
+SELECT s.source, s.external_id, first_seen, last_seen,
+       (epoch_us(last_seen) - epoch_us(first_seen)) / 86400000000.0 AS days_on_market,
+       snapshots, coalesce(n, 0) AS price_changes
+FROM spans s LEFT JOIN changes c USING (source, external_id)
+"""

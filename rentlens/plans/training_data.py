@@ -105,6 +105,18 @@ def align_features(spark: SparkSession, data_dir: str, features: list[str] | Non
     return feat.align_features(matrix, features, key_names=["key_source", "key_id"])
 
 
+def station_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rent per square metre per nearest station and month, over the price history."""
+    from rentlens.operators import market as mkt
+
+    rows = scanned(spark, data_dir)
+    located = rows.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    nearest = spatial.nearest_station_for_listings(located, stations(spark, data_dir))
+    areas = rows.select("source", "external_id", "area").dropDuplicates(["source", "external_id"])
+    dims = nearest.join(areas, ["source", "external_id"])
+    return mkt.station_rent_index(read_table(spark, data_dir, "price_snapshots"), dims)
+
+
 def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return td.training_readiness(read_table(spark, data_dir, "listings"))
 

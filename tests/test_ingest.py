@@ -118,3 +118,25 @@ def test_upsert_latest_wins_and_replay_is_harmless(spark):
     assert str(r["first_seen_at"]) == "2024-01-01 09:00:00"
     again = ing.upsert_listings(state2, late)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state2.collect()))
+
+
+def test_json_feed_keeps_unparseable_records(spark, tmp_path):
+    from datetime import datetime
+
+    from rentlens.sources.feed import read_feed_json
+
+    # Scraped ads made up for the test; the second line is deliberately broken.
+    path = tmp_path / "feed.json"
+    path.write_text(
+        '{"id": "1", "price": "50000", "url": "http://x/1", "rooms": 2}\n'
+        '{"id": "2", "price": \n'
+        '{"id": 3, "price": 60000.0, "address": "ул. Тестовая, 1"}\n',
+        encoding="utf-8",
+    )
+    df = read_feed_json(spark, str(path), "feed_c", datetime(2024, 1, 1))
+    rows = df.collect()
+    assert len(rows) == 3
+    assert [r.id for r in rows] == ["1", None, "3"]
+    assert rows[2].price == "60000.0" and rows[2].address == "ул. Тестовая, 1"
+    assert all(r.source == "feed_c" for r in rows)
+    assert df.columns == list(ing.RAW_COLUMNS)

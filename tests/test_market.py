@@ -20,6 +20,7 @@ CASES = [
     ("high_rent_frequencies", jobs.HIGH_RENT_FREQUENCIES_SQL, True),
     ("series_summary", jobs.SERIES_SUMMARY_SQL, False),
     ("price_changes", jobs.PRICE_CHANGES_SQL, False),
+    ("listing_lifetimes", jobs.LISTING_LIFETIMES_SQL, False),
 ]
 
 

@@ -70,3 +70,33 @@ def test_reference_points(spark):
 def test_training_jobs_match_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_station_rent_index_matches_sql_over_nearest(spark, sf_mid):
+    from tests.oracle import duck, _norm
+
+    nearest = jobs.nearest_station(spark, sf_mid).toPandas()
+    got = jobs.station_rent_index(spark, sf_mid).collect()
+    con = duck(sf_mid)
+    con.register("nearest", nearest)
+    expected = con.execute("""
+        WITH l AS (
+          SELECT source, external_id, area FROM listings
+        ), j AS (
+          SELECT n.station_id, n.station_name, strftime(s.collected_at, '%Y-%m') AS month,
+                 s.source, s.external_id, s.monthly_rent / l.area AS v
+          FROM price_snapshots s
+          JOIN nearest n USING (source, external_id)
+          JOIN l USING (source, external_id)
+          WHERE l.area > 0
+        )
+        SELECT station_id, station_name, month, count(*) AS snapshots,
+               count(DISTINCT (source, external_id)) AS listings,
+               round_even(quantile_cont(v, 0.5), 2) AS median_rent_per_m2
+        FROM j GROUP BY ALL
+    """).fetchall()
+    g = sorted(tuple(_norm(x) for x in r) for r in got)
+    e = sorted(tuple(_norm(x) for x in r) for r in expected)
+    assert len(g) == len(e)
+    for a, b in zip(g, e):
+        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 0.011
