@@ -9,4 +9,4 @@ Every job is a plain function from DataFrames to DataFrames (``operators``),
 wired to table locations by the functions in ``plans`` and ``streaming``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -47,6 +47,8 @@ SCALE_MADS = 3.0
 # First fit length when searching for the best round count.
 FIRST_FIT_ROUNDS = 200
 TARGET_SMOOTHING = 20.0
+# Identifies how fits are made, so stored fits from other settings are not reused.
+FIT_FORMAT = f"gbt-absolute/scale={SCALE_MADS}/first={FIRST_FIT_ROUNDS}/smoothing={TARGET_SMOOTHING}"
 
 
 def split_of(keys: list[str] = ("source", "external_id"), seed: int = SPLIT_SEED) -> Column:

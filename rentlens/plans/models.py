@@ -20,12 +20,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens import __version__
 from rentlens.config import FEATURES, MIN_IMPROVEMENT_RATIO, TrainingParams
 from rentlens.operators import features as feat
 from rentlens.operators import modeling as mdl
 from rentlens.operators import training_data as td
 from rentlens.plans.training_data import training_rows
 from rentlens.session import read_table, table_path, workspace
+from rentlens.sources.tables import input_key
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +45,10 @@ def _fit_key(spark: SparkSession, data_dir: str, params: TrainingParams) -> str:
     files = []
     for name in ("listings", "metro_stations"):
         files.extend(sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles()))
-    blob = json.dumps({"files": files, "params": asdict(params)}, sort_keys=True, default=str)
+    blob = json.dumps(
+        {"files": files, "params": asdict(params), "format": mdl.FIT_FORMAT, "code": __version__},
+        sort_keys=True, default=str,
+    )
     return hashlib.sha1(blob.encode()).hexdigest()
 
 
@@ -159,22 +164,27 @@ def current_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_champion_of(read_table(spark, data_dir, "model_runs"))
 
 
+def champion_artifact(spark: SparkSession, data_dir: str, model_path: str) -> str:
+    """Where a run's model lives: its path inside the store of this runs table."""
+    runs_key = input_key(spark, [table_path(data_dir, "model_runs")])
+    return f"{model_store(spark)}/by_runs/{runs_key}/{model_path}"
+
+
 def champion_model(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()):
-    """(champion run row, its fitted model) — loaded once per run.
+    """(champion run row, its fitted model), loaded once per run.
 
-    A champion whose stored model is missing is fitted from the current data
-    with the same settings and stored at its path, so later runs load it.
+    When the champion's own artifact is not in the store, the model fitted on
+    this data with the same settings stands in for it; the stand-in is never
+    written under the champion's path, so retraining still sees no champion.
     """
     row = champion_row(read_table(spark, data_dir, "model_runs"))
     if row is None:
         raise ValueError("no promoted model run")
-    path = f"{model_store(spark)}/{row['model_path']}"
     try:
-        return row, mdl.FittedModel.load(path)
+        return row, mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]))
     except Exception:
         model, _ = fit_or_load(spark, data_dir, params)
-        model.save(path)
-        return row, mdl.FittedModel.load(path)
+        return row, model
 
 
 def _runs_table(spark: SparkSession) -> str:
@@ -251,7 +261,7 @@ def retrain_and_promote(
     row = champion_row(read_table(spark, data_dir, "model_runs"))
     if row is not None:
         try:
-            champ = mdl.FittedModel.load(f"{model_store(spark)}/{row['model_path']}")
+            champ = mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]))
             aligned = feat.align_features(test, list(row["features"] or []))
             aligned = aligned.join(test.select("source", "external_id", "label"), ["source", "external_id"])
             champion_mae = mdl.regression_metrics(champ.transform(aligned)).first()["mae"]

@@ -9,6 +9,7 @@ from rentlens.operators import features as feat
 from rentlens.operators import ingest as ing
 from rentlens.operators import spatial
 from rentlens.operators import training_data as td
+from rentlens import __version__
 from rentlens.config import MAX_AGE_DAYS
 from rentlens.session import read_table, table_path, workspace
 from rentlens.sources.tables import input_key, materialized
@@ -28,7 +29,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails when no listing qualifies.
     """
     key = input_key(spark, [table_path(data_dir, "listings"), table_path(data_dir, "metro_stations")],
-                    extra=f"{td.DEFAULT_AS_OF.isoformat()}|{MAX_AGE_DAYS}")
+                    extra=f"{td.DEFAULT_AS_OF.isoformat()}|{MAX_AGE_DAYS}|{__version__}")
     rows = materialized(
         spark,
         f"{workspace(spark)}/derived/training_set/{key}",
