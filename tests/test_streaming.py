@@ -60,3 +60,40 @@ def test_monitoring_stream_equals_batch_windows(spark, sf_mid):
     expected = streams.monitoring_windows(calls)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_scoring_stream_reloads_champion_between_batches(spark, sf_mid):
+    from rentlens.operators import modeling as mdl
+
+    calls = spark.read.parquet(f"{sf_mid}/score_batches.parquet")
+    stations = spark.read.parquet(f"{sf_mid}/metro_stations.parquet")
+    work = tempfile.mkdtemp(prefix="rentlens-stream-")
+    _land(calls, f"{work}/landing", 3)
+    features = ["rooms", "area", "floor", "floors_total", "floor_ratio", "is_first_floor", "is_last_floor",
+                "area_per_room", "metro_distance_m", "log_metro_distance", "distance_to_center_m",
+                "log_distance_to_center", "latitude", "longitude", "has_description", "description_len",
+                "metro", "metro_line", "transport_type"]
+    versions = iter([
+        ({"version": 1, "features": features}, mdl.RULE_OF_THUMB),
+        ({"version": 2, "features": features}, mdl.AREA_RULE),
+        RuntimeError("registry unavailable"),
+    ])
+
+    def resolve():
+        nxt = next(versions, RuntimeError("registry unavailable"))
+        if isinstance(nxt, Exception):
+            raise nxt
+        return nxt
+
+    run = streams.StreamRun(f"{work}/ckpt", f"{work}/out")
+    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, resolve, stations, run)
+    out = spark.read.parquet(run.output)
+    by_epoch = {r["epoch"]: sorted(r["v"]) for r in out.groupBy("epoch").agg(F.collect_set("model_version").alias("v")).collect()}
+    # One version per batch; the failed reload keeps version 2.
+    assert [by_epoch[e] for e in sorted(by_epoch)] == [["1"], ["2"], ["2"]]
+    # A restart with nothing new scores nothing again.
+    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, resolve, stations, run)
+    assert spark.read.parquet(run.output).count() == out.count()
+    from rentlens.operators import scoring as sc
+
+    assert out.count() == sc.explode_batches(calls).count()
