@@ -195,22 +195,57 @@ def stream_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class IngestSink:
-    """Applies one micro-batch of the feed to the listings and snapshot tables."""
+    """Applies one micro-batch of the feed to the listings and snapshot tables.
+
+    A micro-batch only writes what it brings: its quarantine, its observations
+    (the listings delta) and its snapshots, each under its own batch id, so the
+    cost of a batch follows the batch, not the size of the listings state.
+    The current state is the last compacted base merged with the deltas after
+    it; every ``compact_every`` batches that merge is written as a new base
+    version. The merge is associative and idempotent, so the state does not
+    depend on where batches or compactions fall, and a replayed batch rewrites
+    the same folders.
+    """
 
-    def __init__(self, spark: SparkSession, initial_state: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, initial_state: DataFrame, root: str, compact_every: int = 24):
         self.spark = spark
         self.initial_state = initial_state
         self.root = root
+        self.compact_every = max(1, compact_every)
         self.listings = VersionedTable(spark, f"{root}/tables", "listings")
 
-    def state(self) -> DataFrame:
-        current = self.listings.read()
-        return current if current is not None else self.initial_state
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.root}/batches"
+
+    def _deltas_after(self, after: int, upto: int | None = None) -> DataFrame | None:
+        try:
+            deltas = self.spark.read.parquet(self.deltas_path)
+        except Exception:
+            return None
+        cond = F.col("batch_id") > F.lit(after)
+        if upto is not None:
+            cond = cond & (F.col("batch_id") <= F.lit(upto))
+        return deltas.filter(cond).drop("batch_id")
+
+    def state(self, upto: int | None = None) -> DataFrame:
+        """Listings as of batch ``upto`` (default: every batch written so far)."""
+        version = self.listings.current_version()
+        base = self.listings.read(version) if version is not None else self.initial_state
+        after = int(version) if version is not None else -1
+        deltas = self._deltas_after(after, upto)
+        if deltas is None:
+            return base.select(*LISTING_COLUMNS)
+        return ing.upsert_listings(base, deltas)
+
+    def compact(self, upto: int) -> None:
+        """Write the state as of batch ``upto`` as a new base version."""
+        self.listings.write(self.state(upto), batch_version(upto))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = ing.reject_incomplete(batch).persist()
         ing.rejected(classified).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        obs_path = f"{self.root}/batches/batch_id={batch_id}"
+        obs_path = f"{self.deltas_path}/batch_id={batch_id}"
         ing.normalize_feed(ing.accepted(classified)).write.mode("overwrite").parquet(obs_path)
         classified.unpersist()
         observations = self.spark.read.parquet(obs_path)
@@ -221,16 +256,16 @@ class IngestSink:
             .partitionBy("month")
             .parquet(f"{self.root}/price_snapshots/batch_id={batch_id}")
         )
-        merged = ing.upsert_listings(self.state(), observations)
-        self.listings.write(merged, batch_version(batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         log.info("ingested batch %d", batch_id)
 
 
 def run_stream_ingest(
     spark: SparkSession, folder: str, file_glob: str, initial_state: DataFrame, root: str,
-    checkpoint: str, available_now: bool = True,
+    checkpoint: str, available_now: bool = True, compact_every: int = 24,
 ):
-    sink = IngestSink(spark, initial_state, root)
+    sink = IngestSink(spark, initial_state, root, compact_every)
     stream = feed_stream_source(spark, folder, file_glob)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)

@@ -26,12 +26,14 @@ def test_ingest_stream_equals_batch_across_restarts(spark, sf_mid):
     # Arrival order is scrambled on purpose: late rows must not overwrite newer ones.
     half = raw.withColumn("_h", F.abs(F.xxhash64("id", "collected_at", "source")) % 2)
     _land(half.filter("_h = 0").drop("_h"), landing, 2)
-    streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt")
+    streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
     _land(half.filter("_h = 1").drop("_h"), landing, 2)
-    # Restart on the same checkpoint: only the new files are read.
-    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt")
+    # Restart on the same checkpoint: only the new files are read (a compaction
+    # falls after the third batch, one delta stays on top of it).
+    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
+    assert sink.listings.current_version() is not None
     # A third start finds nothing new and changes nothing.
-    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt")
+    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
     got = sink.state()
     expected = ing.upsert_listings(listings, ing.observations(raw))
     assert got.count() == expected.count()
