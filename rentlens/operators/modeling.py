@@ -154,6 +154,10 @@ def head_to_head(champion_scored: DataFrame, challenger_scored: DataFrame) -> Da
 # ---------------------------------------------------------------- training
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 @dataclass
 class FittedModel:
     pipeline: PipelineModel
@@ -167,9 +171,9 @@ class FittedModel:
         out = self.pipeline.transform(df)
         return out.drop(*[c for c in out.columns if c.startswith("_f_")])
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, spark: SparkSession | None = None) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
+        spark = spark or _session()
         meta = json.dumps({
             "features": self.features, "rounds": self.rounds, "median": self.median,
             "scale": self.scale, "trace": self.trace,
@@ -177,8 +181,8 @@ class FittedModel:
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
-    def load(cls, path: str) -> "FittedModel":
-        spark = SparkSession.getActiveSession()
+    def load(cls, path: str, spark: SparkSession | None = None) -> "FittedModel":
+        spark = spark or _session()
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         return cls(PipelineModel.load(f"{path}/pipeline"), meta["features"], meta["rounds"],
                    meta["median"], meta["scale"], meta.get("trace", []))

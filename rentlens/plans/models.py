@@ -56,14 +56,14 @@ def fit_or_load(spark: SparkSession, data_dir: str, params: TrainingParams = Tra
     """The model fitted on this data with these settings, training it once."""
     path = f"{model_store(spark)}/fits/{_fit_key(spark, data_dir, params)}"
     try:
-        return mdl.FittedModel.load(path), path
+        return mdl.FittedModel.load(path, spark), path
     except Exception:
         log.info("no stored fit at %s; training", path)
     matrix = split_matrix(spark, data_dir).persist()
     model = mdl.fit_rent_model(matrix, params)
     matrix.unpersist()
-    model.save(path)
-    return mdl.FittedModel.load(path), path
+    model.save(path, spark)
+    return mdl.FittedModel.load(path, spark), path
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def champion_model(spark: SparkSession, data_dir: str, params: TrainingParams =
     if row is None:
         raise ValueError("no promoted model run")
     try:
-        return row, mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]))
+        return row, mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]), spark)
     except Exception:
         model, _ = fit_or_load(spark, data_dir, params)
         return row, model
@@ -261,7 +261,7 @@ def retrain_and_promote(
     row = champion_row(read_table(spark, data_dir, "model_runs"))
     if row is not None:
         try:
-            champ = mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]))
+            champ = mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]), spark)
             aligned = feat.align_features(test, list(row["features"] or []))
             aligned = aligned.join(test.select("source", "external_id", "label"), ["source", "external_id"])
             champion_mae = mdl.regression_metrics(champ.transform(aligned)).first()["mae"]
