@@ -105,12 +105,14 @@ class HourRecomputeSink:
     them; instead each batch lists the hours it touches and aggregates exactly
     those hours again over all rows landed so far. No window state is kept
     between batches, and the result of a batch depends only on what has
-    landed, so a replay rewrites the same rows.
+    landed, so a replay rewrites the same rows. When the history is laid out
+    in ``month=YYYY-MM`` folders, only the months a batch touches are read.
     """
 
-    def __init__(self, history, output: str):
+    def __init__(self, history, output: str, month_partitioned: bool = False):
         self.history = history
         self.output = output
+        self.month_partitioned = month_partitioned
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(mkt.clock_hour().alias("time")).distinct().persist()
@@ -118,22 +120,38 @@ class HourRecomputeSink:
         if not bounds["n"]:
             touched.unpersist()
             return
-        hours = F.broadcast(touched) if bounds["n"] <= MAX_BROADCAST_HOURS else touched
         rows = self.history().filter(
             (F.col("collected_at") >= F.lit(bounds["lo"]))
             & (F.col("collected_at") < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR"))
         )
+        if self.month_partitioned:
+            # A batch touches few months (one row per month reaches the driver).
+            months = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM")).distinct().collect()]
+            rows = rows.filter(F.col("month").isin(months))
+        hours = F.broadcast(touched) if bounds["n"] <= MAX_BROADCAST_HOURS else touched
         rows = rows.join(hours, mkt.clock_hour() == hours["time"], "left_semi")
         _write_batch(mkt.hourly_market(rows), self.output, batch_id)
         touched.unpersist()
 
 
-def run_stream_market(spark: SparkSession, folder: str, file_glob: str, run: StreamRun, available_now: bool = True):
+def run_stream_market(
+    spark: SparkSession, folder: str, file_glob: str, run: StreamRun, available_now: bool = True,
+    month_partitioned: bool = False,
+):
+    """Hourly market figures over snapshot files landing in ``folder``.
+
+    With ``month_partitioned`` the folder holds ``month=YYYY-MM`` sub-folders
+    (as the ingest writes them) and each batch reads only its months.
+    """
+    schema = SNAPSHOT_SCHEMA
+    if month_partitioned:
+        schema = T.StructType(list(SNAPSHOT_SCHEMA.fields) + [T.StructField("month", T.StringType())])
+
     def history() -> DataFrame:
-        return spark.read.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+        return spark.read.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
 
-    stream = table_stream(spark, folder, file_glob, SNAPSHOT_SCHEMA)
-    return _run(stream, run, HourRecomputeSink(history, run.output), "append", available_now)
+    stream = table_stream(spark, folder, file_glob, schema)
+    return _run(stream, run, HourRecomputeSink(history, run.output, month_partitioned), "append", available_now)
 
 
 def stream_market(spark: SparkSession, data_dir: str) -> DataFrame:

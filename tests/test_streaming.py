@@ -99,3 +99,19 @@ def test_scoring_stream_reloads_champion_between_batches(spark, sf_mid):
     from rentlens.operators import scoring as sc
 
     assert out.count() == sc.explode_batches(calls).count()
+
+
+def test_market_stream_over_month_folders(spark, sf_mid):
+    snaps = spark.read.parquet(f"{sf_mid}/price_snapshots.parquet")
+    work = tempfile.mkdtemp(prefix="rentlens-stream-")
+    landing = f"{work}/landing"
+    ordered = snaps.coalesce(1).withColumn("_pos", F.monotonically_increasing_id())
+    n = ordered.count()
+    for p in range(3):
+        chunk = ordered.filter((F.col("_pos") >= n * p // 3) & (F.col("_pos") < n * (p + 1) // 3)).drop("_pos")
+        chunk.withColumn("month", F.date_format("collected_at", "yyyy-MM")).write.mode("append").partitionBy(
+            "month").parquet(landing)
+    run = streams.StreamRun(f"{work}/ckpt", f"{work}/out")
+    streams.run_stream_market(spark, landing, "*.parquet", run, month_partitioned=True)
+    got = streams.latest_per_key(spark, run.output, ["time"])
+    assert_same(got, sf_mid, market_jobs.HOURLY_MARKET_SQL)
