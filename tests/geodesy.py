@@ -1,4 +1,4 @@
-"""Reference geodesics in numpy for checking the Spark expressions."""
+"""Plain numpy geodesics for checking the Spark expressions."""
 
 import numpy as np
 

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare it with a Spark result."""
+"""Run the SQL statement of a result in DuckDB and compare it with the Spark result."""
 
 from __future__ import annotations
 

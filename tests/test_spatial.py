@@ -44,7 +44,7 @@ def test_center_distance_matches_geodesic(spark, sf_small):
         assert abs(r.distance_to_center_m - np.round(exact)) <= 1
 
 
-def test_reference_points(spark):
+def test_known_points(spark):
     from pyspark.sql import functions as F
     from rentlens.functions.geo import haversine_m, with_geodesic
 
