@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlens.config import TrainingParams
+from rentlens.config import LATENCY_EDGES_MS, TrainingParams
 from rentlens.operators import ingest as ing
 from rentlens.operators import market as mkt
 from rentlens.operators import monitoring as mon
@@ -368,3 +368,27 @@ def stream_scoring(spark: SparkSession, data_dir: str, params: TrainingParams =
         read_table(spark, data_dir, "metro_stations"), run,
     )
     return spark.read.parquet(run.output).drop(EPOCH)
+
+
+# The same sliding windows in SQL: each call counts in the twelve 1-minute
+# windows, starting on 5-second marks, that contain it.
+def _window_quantile_sql(q: float) -> str:
+    parts = []
+    for i, edge in enumerate(LATENCY_EDGES_MS):
+        lo = 0 if i == 0 else LATENCY_EDGES_MS[i - 1]
+        c_lo = "0" if i == 0 else f"c{i - 1}"
+        parts.append(f"WHEN c{i} >= n * {q} THEN {lo} + ({edge} - {lo}) * (n * {q} - {c_lo}) / (c{i} - {c_lo})")
+    return "CASE WHEN n = 0 THEN NULL " + " ".join(parts) + f" ELSE {LATENCY_EDGES_MS[-1]} END"
+
+
+STREAM_MONITORING_SQL = (
+    "WITH w AS (SELECT c.*, make_timestamp(((epoch_us(ts) // 5000000) * 5 - 5 * k) * 1000000) AS window_start "
+    "FROM call_log c, range(0, 12) AS r(k)), m AS (SELECT window_start, "
+    "window_start + INTERVAL 1 MINUTE AS window_end, count(latency_s) AS n, "
+    + ", ".join(f"count(*) FILTER (WHERE latency_s * 1000 <= {e}) AS c{i}" for i, e in enumerate(LATENCY_EDGES_MS))
+    + ", count(*) FILTER (WHERE handler NOT IN ('/metrics', '/health', '/livez', '/readyz')) AS calls, "
+    "avg(batch_size) AS b FROM w GROUP BY 1) "
+    "SELECT window_start, window_end, "
+    + ", ".join(f"CAST({_window_quantile_sql(q)} AS DOUBLE) AS {name}" for q, name in ((0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")))
+    + ", calls / 60.0 AS rate, coalesce(b, 1.0)::DOUBLE AS mean_batch_size FROM m"
+)

@@ -11,6 +11,7 @@ CASES = [
     ("fill_center_distance", jobs.FILL_CENTER_DISTANCE_SQL),
     ("validate_requests", jobs.VALIDATE_REQUESTS_SQL),
     ("explode_batches", jobs.EXPLODE_BATCHES_SQL),
+    ("format_predictions", jobs.FORMAT_PREDICTIONS_SQL),
 ]
 
 

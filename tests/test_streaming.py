@@ -115,3 +115,7 @@ def test_market_stream_over_month_folders(spark, sf_mid):
     streams.run_stream_market(spark, landing, "*.parquet", run, month_partitioned=True)
     got = streams.latest_per_key(spark, run.output, ["time"])
     assert_same(got, sf_mid, market_jobs.HOURLY_MARKET_SQL)
+
+
+def test_monitoring_stream_matches_sql(spark, sf_mid):
+    assert_same(streams.stream_monitoring(spark, sf_mid), sf_mid, streams.STREAM_MONITORING_SQL)
