@@ -31,6 +31,10 @@ MAX_BROADCAST_STATIONS = 2_000_000
 
 # Largest ratio of spherical to geodesic distance between any two candidates.
 SPHERE_SLACK = 1.012
+# Rank candidates by haversine and run the geodesic only on near-ties. This
+# costs a shuffle of the candidate pairs by point; switched off, every pair
+# gets the geodesic and only per-point partial minima are shuffled.
+PRUNE_BY_SPHERE = True
 
 STATION_PAYLOAD = ("station_id", "station_name", "line_name", "transport_type")
 
@@ -110,12 +114,14 @@ def nearest_station(
         cells = F.broadcast(cells) if small else cells
         pairs = probe.join(cells, ["_ci", "_cj"], "left")
         pairs = pairs.withColumn("_h", geo.haversine_m(F.col("_lat"), F.col("_lon"), F.col("s_lat"), F.col("s_lon")))
-        if metric == "ellipsoid":
+        if metric == "ellipsoid" and PRUNE_BY_SPHERE:
             # The geodesic is within [0.994, 1.005] of the spherical distance, so
             # only stations within 1.2% (+2 m) of the spherical best can win.
             near = pairs.withColumn("_hmin", F.min("_h").over(Window.partitionBy(*keys)))
             near = near.filter(F.col("_h").isNull() | (F.col("_h") <= F.col("_hmin") * SPHERE_SLACK + 2.0))
             pairs = geo.with_geodesic(near, "_lat", "_lon", "s_lat", "s_lon", "_d")
+        elif metric == "ellipsoid":
+            pairs = geo.with_geodesic(pairs, "_lat", "_lon", "s_lat", "s_lon", "_d")
         elif metric == "sphere":
             pairs = pairs.withColumn("_d", F.col("_h"))
         else:
