@@ -1,10 +1,10 @@
 """From the raw feed to typed observations, listings state and price history.
 
 ``reject_incomplete`` -> ``normalize_feed`` is one narrow stage (no shuffle).
-``upsert_listings`` merges a batch into the state with a single keyed
-aggregation over (state UNION batch): partial aggregation collapses a hot
-listing's many observations before the shuffle, and the rule "latest
-observation wins, first-seen time is the minimum" makes replays harmless.
+``upsert_listings`` reduces a batch to one winner per key (partial
+aggregation collapses a hot listing's many observations before the shuffle)
+and joins it to the state on the key; the rule "latest observation wins,
+first-seen time is the minimum" makes replays harmless.
 """
 
 from __future__ import annotations
@@ -173,6 +173,20 @@ def observations_as_listings(batch: DataFrame) -> DataFrame:
     )
 
 
+def _rank(fresh: int) -> Column:
+    """A row's rank for the merge: when it was seen, then batch over state, then
+    the tie-break columns, then every other column so the winner is fully determined."""
+    rest = [c for c in LISTING_VALUE_COLUMNS if c not in ("monthly_rent", "url", "description")]
+    return F.struct(
+        F.col("last_seen_at").alias("t"),
+        F.lit(fresh).alias("fresh"),
+        "monthly_rent",
+        "url",
+        "description",
+        *rest,
+    )
+
+
 def upsert_listings(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge observations into listings by (source, external_id).
 
@@ -180,32 +194,35 @@ def upsert_listings(state: DataFrame, batch: DataFrame) -> DataFrame:
     the greatest (monthly_rent, url, description), NULLs lowest. It replaces
     the old row, NULLs included, unless the old row was seen later. First and
     last seen times are the min and max over both.
+
+    The batch is reduced to one winner per key first (partial aggregation
+    collapses a listing seen many times), then joined to the state on the key:
+    the state is shuffled and sorted once, and never aggregated.
     """
-    old = listings_state(state).withColumn("_fresh", F.lit(0))
-    new = observations_as_listings(batch).withColumn("_fresh", F.lit(1))
-    rest = [c for c in LISTING_VALUE_COLUMNS if c not in ("monthly_rent", "url", "description")]
-    # A row's rank: when it was seen, then batch over state, then the tie-break
-    # columns, then every other column so the winner is fully determined.
-    rank = F.struct(
-        F.col("last_seen_at").alias("t"),
-        F.col("_fresh").alias("fresh"),
-        "monthly_rent",
-        "url",
-        "description",
-        *rest,
-    )
-    merged = (
-        old.unionByName(new)
-        .groupBy("source", "external_id")
+    key = ["source", "external_id"]
+    new = (
+        observations_as_listings(batch)
+        .groupBy(*key)
         .agg(
-            F.max(rank).alias("w"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
+            F.max(_rank(1)).alias("_new"),
+            F.min("first_seen_at").alias("_new_first"),
+            F.max("last_seen_at").alias("_new_last"),
         )
     )
+    old = listings_state(state).select(
+        *key,
+        _rank(0).alias("_old"),
+        F.col("first_seen_at").alias("_old_first"),
+        F.col("last_seen_at").alias("_old_last"),
+    )
+    merged = old.join(new, key, "full_outer").select(
+        *key,
+        F.greatest("_old", "_new").alias("w"),
+        F.least("_old_first", "_new_first").alias("first_seen_at"),
+        F.greatest("_old_last", "_new_last").alias("last_seen_at"),
+    )
     return merged.select(
-        "source",
-        "external_id",
+        *key,
         *[F.col(f"w.{c}").alias(c) for c in LISTING_VALUE_COLUMNS],
         "first_seen_at",
         "last_seen_at",
