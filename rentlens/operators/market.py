@@ -216,16 +216,19 @@ def price_changes(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     bucket = F.floor(F.unix_seconds(F.col(TS)) / F.lit(bucket_seconds)).cast("long")
     rows = snapshots.select(*key, RENT, TS, bucket.alias("_b"))
     in_bucket = Window.partitionBy(*key, "_b").orderBy(TS, RENT)
+    whole_bucket = Window.partitionBy(*key, "_b")
     rows = rows.withColumns({
         "_prev": F.lag(RENT).over(in_bucket),
-        "_first": F.row_number().over(in_bucket) == 1,
+        "_pos": F.row_number().over(in_bucket),
+        "_size": F.count(F.lit(1)).over(whole_bucket),
     })
-    tails = rows.groupBy(*key, "_b").agg(F.max_by(RENT, F.struct(TS, RENT)).alias("_last"))
+    # The bucket's last row, taken from the same sorted partitions (no aggregate).
+    tails = rows.filter(F.col("_pos") == F.col("_size")).select(*key, "_b", F.col(RENT).alias("_last"))
     tails = tails.withColumn(
         "_before", F.lag("_last").over(Window.partitionBy(*key).orderBy("_b"))
     ).select(*key, "_b", "_before")
     joined = rows.join(tails, [*key, "_b"], "left")
-    previous = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
+    previous = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev"))
     return joined.select(
         *key,
         F.col(TS).alias("changed_at"),
