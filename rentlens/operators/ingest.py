@@ -24,8 +24,6 @@ from rentlens.schemas import (
 )
 
 REASON = "reject_reason"
-# Largest set of batch keys broadcast when matching them against the state.
-MAX_BROADCAST_KEYS = 5_000_000
 
 
 def reject_reason(raw: DataFrame) -> Column:
@@ -299,11 +297,7 @@ def source_counts(classified: DataFrame, state: DataFrame) -> DataFrame:
         F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
     )
     keys = keyed.filter(F.col("key_id").isNotNull()).select("source", F.col("key_id").alias("external_id")).distinct()
-    # The batch's keys are few next to the whole state: when their number is
-    # small they are broadcast, so the state's keys are filtered in the scan
-    # tasks instead of being shuffled.
-    probe = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-    known = state.select("source", "external_id").join(probe, ["source", "external_id"], "left_semi").distinct()
+    known = state.select("source", "external_id").join(keys, ["source", "external_id"], "left_semi").distinct()
     flagged = keys.join(known.withColumn("_known", F.lit(True)), ["source", "external_id"], "left")
     per_key = flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("touched_listings"),

@@ -294,6 +294,9 @@ def feature_importance(model, test_rows: DataFrame, features=FEATURES) -> DataFr
         modes[c] = row[c] if row else None
     dtypes = dict(test_rows.dtypes)
     base = "__none__"
+    # Medians of whole-number features may be halves: hold them as doubles.
+    test_rows = test_rows.withColumns({f: F.col(f).cast("double") for f in numeric})
+    dtypes |= dict.fromkeys(numeric, "double")
     keyed = test_rows.withColumn("_row", F.monotonically_increasing_id())
     variants = keyed.withColumn("_held", F.explode(F.array(*[F.lit(f) for f in [base, *features]])))
     for f in features:

@@ -114,17 +114,16 @@ def mean_batch_size(calls: DataFrame) -> DataFrame:
     )
 
 
-def active_model(calls: DataFrame, max_broadcast_instances: int = 1_000_000) -> DataFrame:
+def active_model(calls: DataFrame) -> DataFrame:
     """What each instance served last: its latest call (ties to the greatest call id).
 
     The latest time per instance is a hash aggregate; only the calls at that
-    time are joined back (the per-instance table is broadcast when small) and
+    time are joined back and
     ranked, so the log is never sorted.
     """
     latest = calls.groupBy("instance").agg(F.max("ts").alias("_last_ts"))
-    small = latest.count() <= max_broadcast_instances
     at_last = calls.join(
-        F.broadcast(latest) if small else latest,
+        latest,
         (calls["instance"] == latest["instance"]) & (calls["ts"] == latest["_last_ts"]),
         "left_semi",
     )

@@ -1,42 +1,31 @@
 """Spatial enrichment: nearest transit station and distance to the centre.
 
-Nearest station is an exact nearest-neighbour search written as equi-joins on
-grid cells, never as a cross join. Each level's result is written once to the run
-folder and read back, which also cuts the lineage. At each level a point meets only the
-stations of its own cell and the eight around it; its best station is
-accepted once that station is provably nearer (by 1 m, so rounding cannot
-change the winner) than anything outside the searched block. Points left over
-move to the next, coarser level. The last level's 3x3 block spans the whole
-globe, so every station is considered for the few points that get there.
-
-The station table is a dimension: it is broadcast only after its row count is
-checked, otherwise the cell join shuffles like any equi-join.
+Nearest station is an exact search without a cross join and without a row per
+pair. The stations around each grid cell (its own and the eight next to it) are
+gathered into one array per cell, so a point meets its candidates in a single join
+on its cell, and the winner is picked inside the row. It is accepted once it is
+provably nearer (by 1 m, so rounding cannot change the winner) than anything
+outside the searched block; the few points left over look in coarser cells. The
+last level's block spans the whole globe.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentlens.config import CITY
+from rentlens.config import CITY, EARTH_RADIUS_M
 from rentlens.functions import geo
-from rentlens.session import new_run_dir, spread
 
 # (latitude step, longitude step) of each grid level, in degrees. The last
 # level has three cells per axis, so its 3x3 block is the whole globe.
-GRID_LEVELS = ((0.04, 0.06), (0.16, 0.24), (0.64, 0.96), (90.0, 120.0))
-# Largest station table that is broadcast to every task.
-MAX_BROADCAST_STATIONS = 2_000_000
+GRID_LEVELS = ((0.04, 0.06), (0.64, 0.96), (90.0, 120.0))
 
 # Largest ratio of spherical to geodesic distance between any two candidates.
 SPHERE_SLACK = 1.012
-# Rank candidates by haversine and run the geodesic only on near-ties. This
-# costs a shuffle of the candidate pairs by point; switched off, every pair
-# gets the geodesic and only per-point partial minima are shuffled.
-PRUNE_BY_SPHERE = True
 
 STATION_PAYLOAD = ("station_id", "station_name", "line_name", "transport_type")
+_BEST = f"struct<r:double,id:string,d:double,station:struct<{','.join(f'{c}:string' for c in STATION_PAYLOAD)}>>"
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -74,86 +63,78 @@ def nearest_station(
     with a NULL coordinate, and all points when there are no stations, yield
     no row.
     """
-    spark = points.sparkSession
-    run_dir = new_run_dir(spark, "nearest_station")
-    st = station_points(stations)
-    small = st.count() <= MAX_BROADCAST_STATIONS
-    remaining = spread(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        *keys, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")
-    ))
-    resolved_parts = []
-    for level, (lat_step, lon_step) in enumerate(GRID_LEVELS):
-        final = level == len(GRID_LEVELS) - 1
-        n_lon = int(round(360.0 / lon_step))
-        lat_cell, lon_cell = _cells(F.col("_lat"), F.col("_lon"), lat_step, lon_step)
-        pts = remaining.withColumns({"_ci": lat_cell, "_cj": lon_cell})
-        if final:
-            clearance = F.lit(float("inf"))
-        else:
-            clearance = geo.block_clearance_m(
-                F.col("_lat"),
-                F.col("_lon"),
-                (F.col("_ci") - 1) * lat_step - 90.0,
-                (F.col("_ci") + 2) * lat_step - 90.0,
-                (F.col("_cj") - 1) * lon_step - 180.0,
-                (F.col("_cj") + 2) * lon_step - 180.0,
-            )
-        neighbours = F.array(*[
-            F.struct(
-                (F.col("_ci") + di).alias("ci"),
-                F.pmod(F.col("_cj") + dj, F.lit(n_lon)).alias("cj"),
-            )
-            for di in (-1, 0, 1)
-            for dj in (-1, 0, 1)
-        ])
-        probe = pts.select(
-            *keys, "_lat", "_lon", clearance.alias("_clear"), F.explode(F.array_distinct(neighbours)).alias("_n")
-        ).select(*keys, "_lat", "_lon", "_clear", F.col("_n.ci").alias("_ci"), F.col("_n.cj").alias("_cj"))
-        s_ci, s_cj = _cells(F.col("s_lat"), F.col("s_lon"), lat_step, lon_step)
-        cells = st.withColumns({"_ci": s_ci, "_cj": s_cj})
-        cells = F.broadcast(cells) if small else cells
-        pairs = probe.join(cells, ["_ci", "_cj"], "left")
-        pairs = pairs.withColumn("_h", geo.haversine_m(F.col("_lat"), F.col("_lon"), F.col("s_lat"), F.col("s_lon")))
-        if metric == "ellipsoid" and PRUNE_BY_SPHERE:
-            # The geodesic is within [0.994, 1.005] of the spherical distance, so
-            # only stations within 1.2% (+2 m) of the spherical best can win.
-            near = pairs.withColumn("_hmin", F.min("_h").over(Window.partitionBy(*keys)))
-            near = near.filter(F.col("_h").isNull() | (F.col("_h") <= F.col("_hmin") * SPHERE_SLACK + 2.0))
-            pairs = geo.with_geodesic(near, "_lat", "_lon", "s_lat", "s_lon", "_d")
-        elif metric == "ellipsoid":
-            pairs = geo.with_geodesic(pairs, "_lat", "_lon", "s_lat", "s_lon", "_d")
-        elif metric == "sphere":
-            pairs = pairs.withColumn("_d", F.col("_h"))
-        else:
-            raise ValueError(f"unknown metric {metric!r}")
-        rank_d = F.bround(F.col("_d"), 0) if rank_rounded else F.col("_d")
-        candidate = F.when(
-            F.col("station_id").isNotNull(),
-            F.struct(rank_d.alias("r"), F.col("station_id").alias("sid"), F.col("_d").alias("d"),
-                     *[F.col(c) for c in STATION_PAYLOAD]),
-        )
-        level_path = f"{run_dir}/level={level}"
-        pairs.groupBy(*keys).agg(
-            F.min(candidate).alias("_w"),
-            F.first("_lat").alias("_lat"),
-            F.first("_lon").alias("_lon"),
-            F.min("_clear").alias("_clear"),
-        ).write.mode("overwrite").parquet(level_path)
-        best = spark.read.parquet(level_path)
-        ok = F.col("_w").isNotNull() & (F.col("_w.d") + F.lit(1.0) <= F.col("_clear"))
-        resolved_parts.append(
-            best.filter(ok).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in STATION_PAYLOAD],
-                                   F.col("_w.d").alias("distance"))
+    if metric not in ("ellipsoid", "sphere"):
+        raise ValueError(f"unknown metric {metric!r}")
+    here = points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    # A fixed number of partitions: these rows are small, but the work on each is not.
+    slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    here = here.select(*keys, lat, lon).repartition(slots, *keys)
+    here = here.groupBy(*keys).agg(F.min(lat).alias("_lat"), F.min_by(lon, lat).alias("_lon")).withColumn(
+        "_best", F.lit(None).cast(_BEST)
+    )
+    for lat_step, lon_step in GRID_LEVELS:
+        here = _search_level(here, station_points(stations), keys, metric, rank_rounded, lat_step, lon_step)
+    return here.filter(F.col("_best").isNotNull()).select(
+        *keys, *[F.col(f"_best.station.{c}").alias(c) for c in STATION_PAYLOAD], F.col("_best.d").alias("distance")
+    )
+
+
+def _search_level(
+    points: DataFrame, stations: DataFrame, keys: list[str], metric: str, rank_rounded: bool, lat_step: float, lon_step: float
+) -> DataFrame:
+    """Fill ``_best`` of the points that lack one from the stations around their cell, where that is certain.
+
+    ``points`` are partitioned by their keys, so the few near-ties of a point are
+    ranked where they are.
+    """
+    n_lon = int(round(360.0 / lon_step))
+    ci, cj = _cells(F.col("s_lat"), F.col("s_lon"), lat_step, lon_step)
+    around = F.array_distinct(F.array(*[
+        F.struct((ci + di).alias("ci"), F.pmod(cj + dj, F.lit(n_lon)).alias("cj")) for di in (-1, 0, 1) for dj in (-1, 0, 1)
+    ]))
+    place = F.struct(*_unit_vector(F.col("s_lat"), F.col("s_lon")), "s_lat", "s_lon", *STATION_PAYLOAD)
+    cells = stations.select(F.explode(around).alias("_cell"), place.alias("_s"))
+    cells = cells.groupBy(F.col("_cell.ci").alias("_ci"), F.col("_cell.cj").alias("_cj")).agg(F.collect_list("_s").alias("_near"))
+
+    # Points that are done get keys that no cell has, spread out in case the join shuffles.
+    ci, cj = _cells(F.col("_lat"), F.col("_lon"), lat_step, lon_step)
+    done = F.col("_best").isNotNull()
+    found = points.withColumns({"_ci": F.when(done, -2 - F.pmod(F.hash(*keys), F.lit(1 << 20))).otherwise(ci), "_cj": cj})
+    clear = F.lit(float("inf"))
+    if lat_step < 90.0:
+        low, left = ci * lat_step - 90.0, cj * lon_step - 180.0
+        clear = geo.block_clearance_m(
+            F.col("_lat"), F.col("_lon"), low - lat_step, low + 2 * lat_step, left - lon_step, left + 2 * lon_step
         )
-        if final:
-            break
-        remaining = best.filter(~ok).select(*keys, "_lat", "_lon")
-        if remaining.isEmpty():
-            break
-    out = resolved_parts[0]
-    for part in resolved_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    found = found.withColumns({"_clear": clear, "_at": F.struct(*_unit_vector(F.col("_lat"), F.col("_lon")))})
+    found = found.join(cells, ["_ci", "_cj"], "left")
+
+    # Squared chords order stations as distances do, at little cost for each candidate.
+    def chord(s: Column) -> Column:
+        x, y, z = (s[c] - F.col("_at")[c] for c in "xyz")
+        return x * x + y * y + z * z
+
+    least = F.sqrt(F.array_min(F.transform("_near", chord)))
+    found = found.withColumn("_reach", F.pow(least * SPHERE_SLACK + 2.0 / EARTH_RADIUS_M, 2))
+    found = found.withColumn("_s", F.explode_outer(F.filter("_near", lambda s: chord(s) <= F.col("_reach"))))
+    found = found.select(*keys, "_lat", "_lon", "_best", "_clear", "_s.*")
+    if metric == "ellipsoid":
+        found = geo.with_geodesic(found, "_lat", "_lon", "s_lat", "s_lon", "_d")
+    else:
+        found = found.withColumn("_d", geo.haversine_m(F.col("_lat"), F.col("_lon"), F.col("s_lat"), F.col("s_lon")))
+    rank = F.bround("_d", 0) if rank_rounded else F.col("_d")
+    new = F.when(F.col("station_id").isNotNull(), F.struct(rank.alias("r"), F.col("station_id").alias("id"), F.col("_d").alias("d"), F.struct(*STATION_PAYLOAD).alias("station")))
+    found = found.groupBy(*keys).agg(
+        F.min("_lat").alias("_lat"), F.min("_lon").alias("_lon"), F.min("_best").alias("_best"), F.min("_clear").alias("_clear"), F.min(new).alias("_new")
+    )
+    certain = F.when(F.col("_new.d") + 1.0 <= F.col("_clear"), F.col("_new"))
+    return found.select(*keys, "_lat", "_lon", F.coalesce("_best", certain).alias("_best"))
+
+
+def _unit_vector(lat: Column, lon: Column) -> list[Column]:
+    """The point's place on a sphere of radius 1."""
+    p, q = F.radians(lat), F.radians(lon)
+    return [(F.cos(p) * F.cos(q)).alias("x"), (F.cos(p) * F.sin(q)).alias("y"), F.sin(p).alias("z")]
 
 
 def nearest_station_for_listings(located: DataFrame, stations: DataFrame) -> DataFrame:

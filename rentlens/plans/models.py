@@ -1,19 +1,16 @@
 """Training, evaluation and promotion jobs.
 
-Fitted models live in a model store under the workspace. A fit is keyed by
-its training inputs (the files of the listings and stations tables) and its
-settings, so the jobs that need "the model trained on this data" (importance,
-errors, scoring) load one fit instead of training again.
+A training job always trains. Jobs that only use a model (importance, errors,
+scoring) load the saved fit of exactly the same input files and settings.
 
-The runs table records every training run (one appended row each); the
-champion is the promoted run with the greatest version.
+The registry records every training run with its model; the champion is the
+promoted run with the greatest version.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import logging
+import uuid
 from dataclasses import asdict
 from datetime import datetime, timezone
 
@@ -26,43 +23,45 @@ from rentlens.operators import features as feat
 from rentlens.operators import modeling as mdl
 from rentlens.operators import training_data as td
 from rentlens.plans.training_data import training_rows
-from rentlens.session import read_table, table_path, workspace
-from rentlens.sources.tables import input_key
-
-log = logging.getLogger(__name__)
+from rentlens.session import new_run_dir, read_table, table_path, workspace
+from rentlens.sources.tables import input_key, read_if_present
 
 
 def model_store(spark: SparkSession) -> str:
     return f"{workspace(spark)}/models"
 
 
-def split_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix with each row's split."""
-    return mdl.with_split(feat.feature_matrix(training_rows(spark, data_dir)))
+def split_matrix(spark: SparkSession, data_dir: str, **window) -> DataFrame:
+    """The feature matrix with each row's split; ``window`` is that of ``training_rows``."""
+    return mdl.with_split(feat.feature_matrix(training_rows(spark, data_dir, **window)))
 
 
-def _fit_key(spark: SparkSession, data_dir: str, params: TrainingParams) -> str:
-    files = []
-    for name in ("listings", "metro_stations"):
-        files.extend(sorted(spark.read.parquet(table_path(data_dir, name)).inputFiles()))
-    blob = json.dumps(
-        {"files": files, "params": asdict(params), "format": mdl.FIT_FORMAT, "code": __version__},
-        sort_keys=True, default=str,
-    )
-    return hashlib.sha1(blob.encode()).hexdigest()
+def _fit_path(spark: SparkSession, data_dir: str, params: TrainingParams) -> str:
+    settings = json.dumps({"params": asdict(params), "format": mdl.FIT_FORMAT, "code": __version__}, sort_keys=True, default=str)
+    key = input_key(spark, [table_path(data_dir, name) for name in ("listings", "metro_stations")], settings)
+    return f"{model_store(spark)}/fits/{key}"
 
 
-def fit_or_load(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()):
-    """The model fitted on this data with these settings, training it once."""
-    path = f"{model_store(spark)}/fits/{_fit_key(spark, data_dir, params)}"
-    try:
-        return mdl.FittedModel.load(path, spark), path
-    except Exception:
-        log.info("no stored fit at %s; training", path)
-    matrix = split_matrix(spark, data_dir).persist()
+def fit(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams(), **window) -> tuple[mdl.FittedModel, str]:
+    """Train a model on the data as it is now and save it; ``window`` is that of ``training_rows``."""
+    matrix = split_matrix(spark, data_dir, **window).persist()
     model = mdl.fit_rent_model(matrix, params)
     matrix.unpersist()
+    path = f"{model_store(spark)}/trained/{uuid.uuid4().hex}"
     model.save(path, spark)
+    if not window:
+        model.save(_fit_path(spark, data_dir, params), spark)
+    return model, path
+
+
+def fit_or_load(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()) -> tuple[mdl.FittedModel, str]:
+    """The saved model of exactly these files and settings, training it if there is none.
+
+    For jobs that only use a model; a training job always trains.
+    """
+    path = _fit_path(spark, data_dir, params)
+    if read_if_present(lambda: spark.read.text(f"{path}/meta")) is None:
+        return fit(spark, data_dir, params)
     return mdl.FittedModel.load(path, spark), path
 
 
@@ -75,8 +74,8 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rent_model(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()) -> DataFrame:
-    """Fit (or load) the rent model and report split sizes, rounds and test metrics."""
-    model, path = fit_or_load(spark, data_dir, params)
+    """Fit the rent model, save it, and report split sizes, rounds and test metrics."""
+    model, path = fit(spark, data_dir, params)
     matrix = split_matrix(spark, data_dir).persist()
     counts = {r["split"]: r["count"] for r in matrix.groupBy("split").count().collect()}
     metrics = mdl.regression_metrics(model.transform(matrix.filter(F.col("split") == "test"))).first()
@@ -149,7 +148,7 @@ def champion_row(runs: DataFrame):
 
 
 def current_champion_of(runs: DataFrame) -> DataFrame:
-    mae = F.element_at(F.filter("metrics", lambda m: m["name"] == "mae"), 1)["value"]
+    mae = F.try_element_at(F.filter("metrics", lambda m: m["name"] == "mae"), F.lit(1))["value"]
     candidates = runs.filter(F.col("promoted") & F.col("version").isNotNull())
     return (
         candidates.select(
@@ -164,64 +163,93 @@ def current_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_champion_of(read_table(spark, data_dir, "model_runs"))
 
 
-def champion_artifact(spark: SparkSession, data_dir: str, model_path: str) -> str:
-    """Where a run's model lives: its path inside the store of this runs table."""
-    runs_key = input_key(spark, [table_path(data_dir, "model_runs")])
-    return f"{model_store(spark)}/by_runs/{runs_key}/{model_path}"
-
+class ModelRegistry:
+    """Training runs and their models: a table of earlier runs, and the runs recorded since.
 
-def champion_model(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()):
-    """(champion run row, its fitted model), loaded once per run.
+    Recorded runs and their models live under ``root``, a fresh folder by default. Give
+    the same ``root`` to the nightly retraining and to scoring, and a promoted model is
+    the next run's champion and the one that scores.
+    """
 
-    When the champion's own artifact is not in the store, the model fitted on
-    this data with the same settings stands in for it; the stand-in is never
-    written under the champion's path, so retraining still sees no champion.
+    def __init__(self, spark: SparkSession, earlier: DataFrame, root: str | None = None):
+        self.spark = spark
+        self.earlier = earlier
+        self.root = root or new_run_dir(spark, "registry")
+
+    def recorded(self) -> DataFrame | None:
+        return read_if_present(lambda: self.spark.read.schema(self.earlier.schema).parquet(f"{self.root}/runs"))
+
+    def runs(self) -> DataFrame:
+        new = self.recorded()
+        return self.earlier if new is None else self.earlier.unionByName(new)
+
+    def champion(self):
+        """The champion's run, or None."""
+        return champion_row(self.runs())
+
+    def owns(self, run) -> bool:
+        """Whether the run was recorded here, and so has its model here."""
+        new = self.recorded()
+        return new is not None and not new.filter(F.col("run_id") == run["run_id"]).isEmpty()
+
+    def load(self, run) -> mdl.FittedModel:
+        return mdl.FittedModel.load(run["model_path"], self.spark)
+
+    def record(self, model: mdl.FittedModel, promoted: bool, reason: str, params: TrainingParams, metrics: dict) -> tuple[str, int | None]:
+        """Save a run and its model; a promoted one gets the next version. Returns run id and version."""
+        run_id = mdl.new_run_id()
+        path = f"{self.root}/models/{run_id}"
+        model.save(path, self.spark)
+        version = int(self.runs().agg(F.max("version")).first()[0] or 0) + 1 if promoted else None
+        row = {
+            "run_id": run_id, "finished_at": datetime.now(timezone.utc), "version": version, "promoted": promoted,
+            "reason": reason, "model_path": path, "features": list(FEATURES),
+            "params": [(k, str(v)) for k, v in asdict(params).items()],
+            "metrics": [(k, float(v)) for k, v in metrics.items() if v is not None],
+        }
+        rows = self.spark.createDataFrame([tuple(row[c] for c in self.earlier.columns)], self.earlier.schema)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+        return run_id, version
+
+
+def registry_of(spark: SparkSession, data_dir: str, root: str | None = None) -> ModelRegistry:
+    """The registry that continues the ``model_runs`` table."""
+    return ModelRegistry(spark, read_table(spark, data_dir, "model_runs"), root)
+
+
+def champion_model(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams(), registry: ModelRegistry | None = None):
+    """(champion run row, its fitted model).
+
+    The ``model_runs`` table names models that are not among the tables: for a champion
+    from there, the model fitted on this data stands in. A model recorded in the registry
+    is loaded, and a failure to load it is raised.
     """
-    row = champion_row(read_table(spark, data_dir, "model_runs"))
+    registry = registry or registry_of(spark, data_dir)
+    row = registry.champion()
     if row is None:
         raise ValueError("no promoted model run")
-    try:
-        return row, mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]), spark)
-    except Exception:
-        model, _ = fit_or_load(spark, data_dir, params)
-        return row, model
+    return row, load_champion(spark, data_dir, row, params, registry)
 
 
-def _runs_table(spark: SparkSession) -> str:
-    return f"{model_store(spark)}/runs"
-
-
-def _append_run(spark: SparkSession, row: dict) -> None:
-    schema = (
-        "run_id string, finished_at timestamp, version int, promoted boolean, reason string, "
-        "model_path string, features array<string>, params map<string,string>, metrics map<string,double>"
-    )
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(_runs_table(spark))
-
-
-def _next_version(spark: SparkSession, data_dir: str) -> int:
-    current = read_table(spark, data_dir, "model_runs").agg(F.max("version")).first()[0]
-    return int(current or 0) + 1
+def load_champion(spark: SparkSession, data_dir: str, row, params: TrainingParams, registry: ModelRegistry) -> mdl.FittedModel:
+    return registry.load(row) if registry.owns(row) else fit_or_load(spark, data_dir, params)[0]
 
 
 def initial_training(
-    spark: SparkSession, data_dir: str, promote: bool = True, params: TrainingParams = TrainingParams()
+    spark: SparkSession, data_dir: str, promote: bool = True, params: TrainingParams = TrainingParams(),
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
     """Train the first model, record the run and make it champion unless told not to."""
-    model, path = fit_or_load(spark, data_dir, params)
+    registry = registry or registry_of(spark, data_dir)
+    model, _ = fit(spark, data_dir, params)
     matrix = split_matrix(spark, data_dir).persist()
     test = model.transform(matrix.filter(F.col("split") == "test"))
     m = mdl.regression_metrics(test).first()
     b = mdl.median_baseline(matrix, test).first()
     matrix.unpersist()
-    run_id = mdl.new_run_id()
-    version = _next_version(spark, data_dir) if promote else None
-    _append_run(spark, {
-        "run_id": run_id, "finished_at": datetime.now(timezone.utc), "version": version, "promoted": promote,
-        "reason": "initial model" + (" promoted to champion" if promote else ""), "model_path": path,
-        "features": list(FEATURES), "params": {k: str(v) for k, v in asdict(params).items()},
-        "metrics": {"mae": m["mae"], "mape": m["mape"], "r2": m["r2"], "baseline_mae": b["baseline_mae"]},
-    })
+    reason = "initial model" + (" promoted to champion" if promote else "")
+    metrics = {"mae": m["mae"], "mape": m["mape"], "r2": m["r2"], "baseline_mae": b["baseline_mae"]}
+    run_id, version = registry.record(model, promote, reason, params, metrics)
     return spark.createDataFrame(
         [(run_id, version, promote, m["mae"], m["mape"], m["r2"], b["baseline_mae"], b["improvement_pct"])],
         "run_id string, version int, promoted boolean, mae double, mape double, r2 double, "
@@ -247,39 +275,39 @@ def retrain_and_promote(
     data_dir: str,
     force: bool = False,
     params: TrainingParams = TrainingParams(),
+    registry: ModelRegistry | None = None,
+    min_improvement: float = MIN_IMPROVEMENT_RATIO,
+    **window,
 ) -> DataFrame:
-    """Nightly retraining: gate, train a challenger, compare with the champion, promote or not."""
+    """Nightly retraining: gate, train a challenger, compare with the champion, promote or not.
+
+    ``window`` (``as_of``, ``max_age_days``) says which listings to train on. A champion
+    whose model the registry does not have cannot be compared, and is replaced.
+    """
+    registry = registry or registry_of(spark, data_dir)
     ready = td.training_readiness(read_table(spark, data_dir, "listings")).first()
     if not ready["ready"]:
         raise RuntimeError(f"not enough usable listings to retrain: {ready['valid_samples']}")
-    challenger, path = fit_or_load(spark, data_dir, params)
-    matrix = split_matrix(spark, data_dir).persist()
-    test = matrix.filter(F.col("split") == "test")
-    challenger_mae = mdl.regression_metrics(challenger.transform(test)).first()["mae"]
-
-    champion_mae = None
-    row = champion_row(read_table(spark, data_dir, "model_runs"))
-    if row is not None:
-        try:
-            champ = mdl.FittedModel.load(champion_artifact(spark, data_dir, row["model_path"]), spark)
-            aligned = feat.align_features(test, list(row["features"] or []))
-            aligned = aligned.join(test.select("source", "external_id", "label"), ["source", "external_id"])
-            champion_mae = mdl.regression_metrics(champ.transform(aligned)).first()["mae"]
-        except Exception as err:
-            log.info("champion %s cannot be used: %s", row["run_id"], err)
-            champion_mae = None
-    matrix.unpersist()
-
-    decision, reason, ratio = decide(champion_mae, challenger_mae, force)
-    version = _next_version(spark, data_dir) if decision == "ACCEPTED" else None
-    run_id = mdl.new_run_id()
-    _append_run(spark, {
-        "run_id": run_id, "finished_at": datetime.now(timezone.utc), "version": version,
-        "promoted": decision == "ACCEPTED", "reason": reason, "model_path": path, "features": list(FEATURES),
-        "params": {k: str(v) for k, v in asdict(params).items()}, "metrics": {"mae": challenger_mae},
-    })
+    challenger, _ = fit(spark, data_dir, params, **window)
+    test = split_matrix(spark, data_dir, **window).filter(F.col("split") == "test").persist()
+    own = mdl.regression_metrics(challenger.transform(test)).first()
+
+    theirs = None
+    row = registry.champion()
+    if row is not None and registry.owns(row):
+        aligned = feat.align_features(test, list(row["features"] or []))
+        aligned = aligned.join(test.select("source", "external_id", "label"), ["source", "external_id"])
+        theirs = mdl.regression_metrics(registry.load(row).transform(aligned)).first()
+    test.unpersist()
+
+    champion_mae = theirs["mae"] if theirs else None
+    decision, reason, ratio = decide(champion_mae, own["mae"], force, min_improvement)
+    metrics = {**own.asDict(), "improvement_ratio": ratio}
+    if theirs:
+        metrics |= {f"champion_{k}": v for k, v in theirs.asDict().items()}
+    run_id, version = registry.record(challenger, decision == "ACCEPTED", reason, params, metrics)
     return spark.createDataFrame(
-        [(run_id, decision, reason, challenger_mae, champion_mae, ratio if champion_mae is not None else None, version)],
+        [(run_id, decision, reason, own["mae"], champion_mae, ratio if theirs else None, version)],
         "run_id string, decision string, reason string, challenger_mae double, champion_mae double, "
         "improvement_ratio double, version int",
     )

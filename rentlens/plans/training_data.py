@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,8 @@ from rentlens.operators import features as feat
 from rentlens.operators import ingest as ing
 from rentlens.operators import spatial
 from rentlens.operators import training_data as td
-from rentlens import __version__
 from rentlens.config import MAX_AGE_DAYS
-from rentlens.session import read_table, table_path, workspace
-from rentlens.sources.tables import input_key, materialized
+from rentlens.session import read_table
 
 
 def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +23,16 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metro_stations")
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set with default parameters, written once per input version.
+def training_rows(
+    spark: SparkSession, data_dir: str, as_of: datetime = td.DEFAULT_AS_OF, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """The training set, computed from the tables as they are now.
 
     Fails when no listing qualifies.
     """
-    key = input_key(spark, [table_path(data_dir, "listings"), table_path(data_dir, "metro_stations")],
-                    extra=f"{td.DEFAULT_AS_OF.isoformat()}|{MAX_AGE_DAYS}|{__version__}")
-    rows = materialized(
-        spark,
-        f"{workspace(spark)}/derived/training_set/{key}",
-        lambda: td.training_set(scanned(spark, data_dir), stations(spark, data_dir), ordered=False),
-    )
-    return td.require_rows(rows, "training set")
+    listings = scanned(spark, data_dir)
+    td.require_rows(td.eligible_listings(listings, as_of, max_age_days), "training set")
+    return td.training_set(listings, stations(spark, data_dir), as_of, max_age_days, ordered=False)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

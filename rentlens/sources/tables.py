@@ -9,9 +9,13 @@ batch that wrote them, and a retried batch overwrites only its own folders
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,33 +49,47 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def version_path(self, version: str) -> str:
-        return f"{self.root}/{self.name}/version={version}"
-
     def write(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as ``version`` (replacing an unfinished attempt) and commit it."""
+        """Write ``df`` as ``version`` and commit it.
+
+        Every attempt has a folder of its own, so writing a version again never
+        touches the files that a reader, or ``df`` itself, is reading.
+        """
         version = version or time_version()
-        path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/{self.name}/version={version}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         row = [(self.name, version, path, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self.commits_path
         )
         return path
 
-    def current_version(self) -> str | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        except Exception:
+    def current(self) -> tuple[str, str] | None:
+        """The greatest committed version and its path (the latest attempt's), or None."""
+        log = read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path))
+        if log is None:
             return None
-        row = log.filter(F.col("table") == self.name).agg(F.max("version")).first()
-        return row[0] if row else None
+        own = log.filter(F.col("table") == self.name)
+        row = own.orderBy(F.desc("version"), F.desc("committed_at")).select("version", "path").first()
+        return (row["version"], row["path"]) if row else None
 
-    def read(self, version: str | None = None) -> DataFrame | None:
-        version = version or self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.version_path(version))
+    def current_version(self) -> str | None:
+        found = self.current()
+        return found[0] if found else None
+
+    def read(self) -> DataFrame | None:
+        found = self.current()
+        return self.spark.read.parquet(found[1]) if found else None
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its path does not exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def month_of(ts_col: str = "collected_at"):
@@ -105,30 +123,9 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 
 def input_key(spark: SparkSession, paths: list[str], extra: str = "") -> str:
-    """A key for derived data: the files behind ``paths`` (immutable once written) and ``extra``."""
-    import hashlib
-
-    files = []
-    for p in paths:
-        files.extend(sorted(spark.read.parquet(p).inputFiles()))
-    return hashlib.sha1(("\n".join(files) + "\n" + extra).encode()).hexdigest()
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
-def materialized(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read ``path`` if a finished write is there; otherwise write ``build()`` to it first.
-
-    Used for derived tables many jobs share (keyed by their inputs), which also
-    cuts the lineage of everything built on them.
-    """
-    if not committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """A key for data derived from the files under ``paths``: their names, sizes and times, and ``extra``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return hashlib.sha1(f"{row[0]}|{row[1]}|{extra}".encode()).hexdigest()

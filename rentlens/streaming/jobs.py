@@ -28,7 +28,7 @@ from rentlens.operators import spatial
 from rentlens.schemas import LISTING_COLUMNS, SNAPSHOT_COLUMNS
 from rentlens.session import new_run_dir, use_utc
 from rentlens.sources.feed import feed_stream_source
-from rentlens.sources.tables import VersionedTable, batch_version
+from rentlens.sources.tables import VersionedTable, batch_version, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -53,15 +53,11 @@ class StreamRun:
         return cls(f"{root}/checkpoint", f"{root}/output")
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files matching ``file_glob`` in ``folder`` as a stream."""
+def table_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files matching ``file_glob`` in ``folder`` as a stream; a batch takes all that have landed, or so many."""
     use_utc(spark)
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 # Folder key of a micro-batch's output (kept apart from data columns named batch_id).
@@ -94,10 +90,6 @@ def latest_per_key(spark: SparkSession, output: str, keys: list[str]) -> DataFra
 # ---------------------------------------------------------------- market
 
 
-# Largest number of touched hours joined by broadcast.
-MAX_BROADCAST_HOURS = 1_000_000
-
-
 class HourRecomputeSink:
     """Recomputes every hour a micro-batch touches from the landed history.
 
@@ -128,8 +120,7 @@ class HourRecomputeSink:
             # A batch touches few months (one row per month reaches the driver).
             months = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM")).distinct().collect()]
             rows = rows.filter(F.col("month").isin(months))
-        hours = F.broadcast(touched) if bounds["n"] <= MAX_BROADCAST_HOURS else touched
-        rows = rows.join(hours, mkt.clock_hour() == hours["time"], "left_semi")
+        rows = rows.join(touched, mkt.clock_hour() == touched["time"], "left_semi")
         _write_batch(mkt.hourly_market(rows), self.output, batch_id)
         touched.unpersist()
 
@@ -237,9 +228,8 @@ class IngestSink:
         return f"{self.root}/batches"
 
     def _deltas_after(self, after: int, upto: int | None = None) -> DataFrame | None:
-        try:
-            deltas = self.spark.read.parquet(self.deltas_path)
-        except Exception:
+        deltas = read_if_present(lambda: self.spark.read.parquet(self.deltas_path))
+        if deltas is None:
             return None
         cond = F.col("batch_id") > F.lit(after)
         if upto is not None:
@@ -249,7 +239,7 @@ class IngestSink:
     def state(self, upto: int | None = None) -> DataFrame:
         """Listings as of batch ``upto`` (default: every batch written so far)."""
         version = self.listings.current_version()
-        base = self.listings.read(version) if version is not None else self.initial_state
+        base = self.listings.read() if version is not None else self.initial_state
         after = int(version) if version is not None else -1
         deltas = self._deltas_after(after, upto)
         if deltas is None:
@@ -257,7 +247,13 @@ class IngestSink:
         return ing.upsert_listings(base, deltas)
 
     def compact(self, upto: int) -> None:
-        """Write the state as of batch ``upto`` as a new base version."""
+        """Write the state as of batch ``upto`` as a new base version, unless one that late exists.
+
+        A batch replayed after its compaction leaves the base as it is.
+        """
+        version = self.listings.current_version()
+        if version is not None and int(version) >= upto:
+            return
         self.listings.write(self.state(upto), batch_version(upto))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -282,9 +278,10 @@ class IngestSink:
 def run_stream_ingest(
     spark: SparkSession, folder: str, file_glob: str, initial_state: DataFrame, root: str,
     checkpoint: str, available_now: bool = True, compact_every: int = 24,
+    files_per_batch: int | None = None,
 ):
     sink = IngestSink(spark, initial_state, root, compact_every)
-    stream = feed_stream_source(spark, folder, file_glob)
+    stream = feed_stream_source(spark, folder, file_glob, files_per_batch)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     )
@@ -297,10 +294,12 @@ def run_stream_ingest(
     return sink
 
 
-def ingested_history(spark: SparkSession, root: str) -> DataFrame:
+def ingested_history(spark: SparkSession, root: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The snapshots that the stream has appended, after those of ``earlier``, the history before it."""
     full = T.StructType(list(SNAPSHOT_SCHEMA.fields) + [T.StructField("month", T.StringType())])
     schema = T.StructType(list(full.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/price_snapshots").select(*SNAPSHOT_COLUMNS, "month")
+    new = spark.read.schema(schema).parquet(f"{root}/price_snapshots").select(*SNAPSHOT_COLUMNS, "month")
+    return new if earlier is None else ing.with_month(earlier.select(*SNAPSHOT_COLUMNS)).unionByName(new)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,18 +317,27 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ScoringSink:
-    """Scores each micro-batch of calls with the champion resolved for that batch."""
+    """Scores each micro-batch of calls with the champion of that moment.
 
-    def __init__(self, spark: SparkSession, resolve_champion, stations: DataFrame, output: str):
+    ``champion()`` gives the champion's run and ``load(run)`` its model, which is loaded
+    only when the version changes. If that fails, the model in use stays in use.
+    """
+
+    def __init__(self, spark: SparkSession, champion, load, stations: DataFrame, output: str):
         self.spark = spark
-        self.resolve_champion = resolve_champion
+        self.champion = champion
+        self.load = load
         self.stations = stations
         self.output = output
         self.current = None
 
-    def champion(self):
+    def model_in_use(self):
         try:
-            self.current = self.resolve_champion()
+            run = self.champion()
+            if run is None:
+                raise ValueError("no promoted model run")
+            if self.current is None or run["version"] != self.current[0]["version"]:
+                self.current = run, self.load(run)
         except Exception as err:
             if self.current is None:
                 raise
@@ -339,7 +347,7 @@ class ScoringSink:
     def __call__(self, calls: DataFrame, batch_id: int) -> None:
         from rentlens.plans.scoring import score_prepared
 
-        run, model = self.champion()
+        run, model = self.model_in_use()
         items = sc.explode_batches(calls)
         items = spatial.resolve_request_station(items, self.stations)
         prepared = sc.prepared_requests(spatial.fill_center_distance(items))
@@ -348,23 +356,27 @@ class ScoringSink:
 
 
 def run_stream_scoring(
-    spark: SparkSession, folder: str, file_glob: str, schema, resolve_champion, stations: DataFrame,
-    run: StreamRun, available_now: bool = True,
+    spark: SparkSession, folder: str, file_glob: str, schema, champion, load, stations: DataFrame,
+    run: StreamRun, available_now: bool = True, files_per_batch: int | None = None,
 ):
-    sink = ScoringSink(spark, resolve_champion, stations, run.output)
-    stream = table_stream(spark, folder, file_glob, schema)
+    sink = ScoringSink(spark, champion, load, stations, run.output)
+    stream = table_stream(spark, folder, file_glob, schema, files_per_batch)
     return _run(stream, run, sink, "append", available_now)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams()) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams(), registry=None
+) -> DataFrame:
     """Scores of every accepted call item, each with the champion version of its micro-batch."""
-    from rentlens.plans.models import champion_model
+    from rentlens.plans.models import load_champion, registry_of
     from rentlens.session import read_table
 
     calls = read_table(spark, data_dir, "score_batches")
     run = StreamRun.fresh(spark, "scoring")
+    registry = registry or registry_of(spark, data_dir)
     run_stream_scoring(
-        spark, data_dir, "score_batches.parquet", calls.schema, lambda: champion_model(spark, data_dir, params),
+        spark, data_dir, "score_batches.parquet", calls.schema, registry.champion,
+        lambda row: load_champion(spark, data_dir, row, params, registry),
         read_table(spark, data_dir, "metro_stations"), run,
     )
     return spark.read.parquet(run.output).drop(EPOCH)

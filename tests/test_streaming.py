@@ -2,6 +2,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from rentlens.config import FEATURES
 from rentlens.operators import ingest as ing
 from rentlens.plans import market as market_jobs
 from rentlens.streaming import jobs as streams
@@ -26,14 +27,14 @@ def test_ingest_stream_equals_batch_across_restarts(spark, sf_mid):
     # Arrival order is scrambled on purpose: late rows must not overwrite newer ones.
     half = raw.withColumn("_h", F.abs(F.xxhash64("id", "collected_at", "source")) % 2)
     _land(half.filter("_h = 0").drop("_h"), landing, 2)
-    streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
+    streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3, files_per_batch=1)
     _land(half.filter("_h = 1").drop("_h"), landing, 2)
     # Restart on the same checkpoint: only the new files are read (a compaction
     # falls after the third batch, one delta stays on top of it).
-    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
+    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3, files_per_batch=1)
     assert sink.listings.current_version() is not None
     # A third start finds nothing new and changes nothing.
-    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3)
+    sink = streams.run_stream_ingest(spark, landing, "*.parquet", listings, root, f"{work}/ckpt", compact_every=3, files_per_batch=1)
     got = sink.state()
     expected = ing.upsert_listings(listings, ing.observations(raw))
     assert got.count() == expected.count()
@@ -42,6 +43,21 @@ def test_ingest_stream_equals_batch_across_restarts(spark, sf_mid):
     assert history.count() == ing.observations(raw).count()
 
 
+def test_replayed_batch_after_a_compaction_changes_nothing(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/raw_ads.parquet")
+    listings = spark.read.parquet(f"{sf_small}/listings.parquet")
+    before = spark.read.parquet(f"{sf_small}/price_snapshots.parquet")
+    root = tempfile.mkdtemp(prefix="rentlens-stream-")
+    sink = streams.IngestSink(spark, listings, root, compact_every=1)
+    sink(raw, 0)
+    sink(raw, 0)
+    expected = ing.upsert_listings(listings, ing.observations(raw))
+    assert sink.state().exceptAll(expected).count() == 0
+    assert sink.state().count() == expected.count()
+    history = streams.ingested_history(spark, root, before)
+    assert history.count() == before.count() + ing.observations(raw).count()
+
+
 def test_market_stream_equals_batch(spark, sf_mid):
     snaps = spark.read.parquet(f"{sf_mid}/price_snapshots.parquet")
     work = tempfile.mkdtemp(prefix="rentlens-stream-")
@@ -70,31 +86,27 @@ def test_scoring_stream_reloads_champion_between_batches(spark, sf_mid):
     calls = spark.read.parquet(f"{sf_mid}/score_batches.parquet")
     stations = spark.read.parquet(f"{sf_mid}/metro_stations.parquet")
     work = tempfile.mkdtemp(prefix="rentlens-stream-")
-    _land(calls, f"{work}/landing", 3)
-    features = ["rooms", "area", "floor", "floors_total", "floor_ratio", "is_first_floor", "is_last_floor",
-                "area_per_room", "metro_distance_m", "log_metro_distance", "distance_to_center_m",
-                "log_distance_to_center", "latitude", "longitude", "has_description", "description_len",
-                "metro", "metro_line", "transport_type"]
-    versions = iter([
-        ({"version": 1, "features": features}, mdl.RULE_OF_THUMB),
-        ({"version": 2, "features": features}, mdl.AREA_RULE),
-        RuntimeError("registry unavailable"),
-    ])
-
-    def resolve():
-        nxt = next(versions, RuntimeError("registry unavailable"))
-        if isinstance(nxt, Exception):
-            raise nxt
-        return nxt
+    _land(calls, f"{work}/landing", 4)
+    versions = iter([1, 2, 2, 3])
+    models = {1: mdl.RULE_OF_THUMB, 2: mdl.AREA_RULE}
+    loaded = []
+
+    def champion():
+        return {"version": next(versions), "features": list(FEATURES)}
+
+    def load(run):
+        loaded.append(run["version"])
+        return models[run["version"]]  # version 3 has no model: loading it fails
 
     run = streams.StreamRun(f"{work}/ckpt", f"{work}/out")
-    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, resolve, stations, run)
+    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, champion, load, stations, run, files_per_batch=1)
     out = spark.read.parquet(run.output)
     by_epoch = {r["epoch"]: sorted(r["v"]) for r in out.groupBy("epoch").agg(F.collect_set("model_version").alias("v")).collect()}
-    # One version per batch; the failed reload keeps version 2.
-    assert [by_epoch[e] for e in sorted(by_epoch)] == [["1"], ["2"], ["2"]]
+    # One version per batch, loaded once; the failed reload keeps version 2.
+    assert [by_epoch[e] for e in sorted(by_epoch)] == [["1"], ["2"], ["2"], ["2"]]
+    assert loaded == [1, 2, 3]
     # A restart with nothing new scores nothing again.
-    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, resolve, stations, run)
+    streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, champion, load, stations, run, files_per_batch=1)
     assert spark.read.parquet(run.output).count() == out.count()
     from rentlens.operators import scoring as sc
 
