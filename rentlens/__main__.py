@@ -27,15 +27,15 @@ MODULES = {
 
 
 def jobs() -> dict[str, object]:
-    """Every public function of the job modules whose first two parameters are (spark, data_dir)."""
+    """Every public function of the job modules that takes (spark, data_dir) and returns a DataFrame."""
     found = {}
     for short, path in MODULES.items():
         module = importlib.import_module(path)
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != path:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
                 found[f"{short}.{name}"] = fn
     return found
 
