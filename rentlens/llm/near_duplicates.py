@@ -5,9 +5,10 @@ hashes is cut into bins, and the least hash of each bin is the signature; an emp
 borrows from a full one that a fixed random order of bins names. Documents that agree
 on a band of the signature are candidates. Within such a bucket each document is
 compared with two centres only, so candidates grow with the documents and not with
-their square; documents left apart from their bucket's first group get another centre
-in the next round. Candidates are linked if their full sets are similar enough, and
-links form groups. Documents with equal sets count as one until the end.
+their square. While documents of a bucket are in several groups, further rounds draw
+another centre from those outside its first group, until two rounds find no link.
+Candidates are linked if their full sets are similar enough, and links form groups.
+Documents with equal sets count as one until the end.
 """
 
 from __future__ import annotations
@@ -126,15 +127,15 @@ def _pairs(rows: DataFrame, centre: str) -> DataFrame:
     return rows.where(F.col(centre) != F.col("node")).select(F.least(centre, "node").alias("a"), F.greatest(centre, "node").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least percent of their union.
 
     Returns per row doc_id, n_shingles (the size of its set), component_id (the smallest
     doc_id that it is linked to, directly or not, or its own) and kept (whether that is
     its own). Documents without words are linked with nothing. Rows with one doc_id count
     as one document. A null doc_id has no component and is kept. Only doc_id and text are
-    read. A pair at the threshold shares a band with a chance above 0.9999999; rounds says
-    how often documents left apart in a bucket are compared with a new centre.
+    read. A pair at the threshold shares a band with a chance above 0.9999999; it can only
+    stay apart if no round draws a centre that links the two.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(_sign(texts, size))
@@ -148,18 +149,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, rounds: i
     same = signed.join(equal, ["f1", "f2"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     links = stored(_similar(pairs, sets, percent))
     groups = components(links)
-    for _ in range(rounds - 1):
-        # In each bucket, compare the first document outside the first group with all outside its own.
+    turn = quiet = 0
+    while quiet < 2:  # rounds in a row without a new link
+        # In each bucket, compare a document outside the first group with all outside its own.
+        # Buckets draw it differently, so that documents apart in several get their turn soon.
+        turn += 1
         grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
         least = grouped.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
         grouped = stored(grouped.join(least, "bucket"))
-        centres = grouped.where("component <> main").groupBy("bucket").agg(F.min("node").alias("centre"))
+        mask = F.xxhash64("bucket", F.lit(turn))
+        drawn = grouped.where("component <> main").groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("drawn"))
+        centres = drawn.select("bucket", F.col("drawn").bitwiseXOR(mask).alias("centre"))
         owners = grouped.select(F.col("node").alias("centre"), F.col("component").alias("own")).distinct()
         apart = grouped.join(centres.join(owners, "centre"), "bucket").where("component <> own")
-        new = _pairs(apart, "centre").distinct().join(pairs, ["a", "b"], "left_anti")
-        pairs = stored(pairs.unionByName(new))
-        links = stored(links.unionByName(_similar(new, sets, percent)))
-        groups = components(links)
+        new = stored(_pairs(apart, "centre").distinct().join(pairs, ["a", "b"], "left_anti"))
+        found = stored(_similar(new, sets, percent))
+        members, pairs = grouped.select("bucket", "node"), pairs.unionByName(new)
+        quiet = quiet + 1 if found.isEmpty() else 0
+        if not quiet:
+            links = links.unionByName(found)
+            groups = components(links)
     # Documents with equal sets follow the one that stood for them.
     groups = groups.select(F.col("node").alias("b"), "component")
     followed = same.unionByName(same.select(F.col("b").alias("a"), "b")).distinct().join(groups, "b", "left")
