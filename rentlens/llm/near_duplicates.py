@@ -4,9 +4,11 @@ A document's set of shingles, runs of a few words, is hashed once. The range of
 hashes is cut into bins, and the least hash of each bin is the signature; an empty bin
 borrows from a full one that a fixed random order of bins names. Documents that agree
 on a band of the signature are candidates. Within such a bucket each document is
-compared with two centres only, so candidates grow with the documents and not with
-their square. While documents of a bucket are in several groups, further rounds draw
-another centre from those outside its first group, until two rounds find no link.
+compared with one centre only, so candidates grow with the documents and not with their
+square. The centre is the document that shares its buckets with the most others: of many
+edited copies, that is the one closest to what they were copied from. While documents of a
+bucket are in several groups, further rounds draw another centre from those outside its
+first group, until two rounds find no link.
 Candidates are linked if their full sets are similar enough, and links form groups.
 Documents with equal sets count as one until the end.
 """
@@ -104,23 +106,37 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
+    """node, its set as hashes, and the distinct first 16 bits of these hashes."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 values, first = shingle_sets(part["text"], size)
                 found = pa.ListArray.from_arrays(first.astype(np.int32), values.view(np.int64))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], found], names=["node", "shingles"])
+                short = (values >> np.uint64(48)).astype(np.uint16).view(np.int16)
+                new = np.ones(len(short), bool)
+                new[1:] = short[1:] != short[:-1]
+                new[first[:-1][np.diff(first) > 0]] = True
+                brief = pa.ListArray.from_arrays(np.r_[0, np.cumsum(new)][first].astype(np.int32), short[new])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], found, brief], names=["node", "shingles", "brief"])
 
-    return docs.mapInArrow(sets, "node long, shingles array<long>")
+    return docs.mapInArrow(sets, "node long, shingles array<long>, brief array<short>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least percent of their union."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    both = pairs.join(left, "a").join(right, "b")
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    """The pairs (a, b) whose sets share at least percent of their union.
+
+    The brief sets, a quarter of the size, go first. What two of them share, and the hashes
+    that fell together in one of them, is never less than what the full sets share; so only
+    pairs that can't be similar go, and few others are left for the full sets.
+    """
+    for column in ("brief", "shingles"):
+        left = sets.select(F.col("node").alias("a"), F.size("shingles").alias("m"), F.col(column).alias("x"))
+        right = sets.select(F.col("node").alias("b"), F.size("shingles").alias("n"), F.col(column).alias("y"))
+        shared = F.size(F.array_intersect("x", "y")) + F.least(F.col("m") - F.size("x"), F.col("n") - F.size("y"))
+        both = pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
+        pairs = both.where(100 * F.col("shared") >= percent * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
+    return pairs
 
 
 def _pairs(rows: DataFrame, centre: str) -> DataFrame:
@@ -142,10 +158,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     equal = signed.where("doc_id is not null and n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
     alone = signed.join(equal.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").where("n_shingles > 0")
     members = alone.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).distinct()
-    centres = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    members = stored(members.join(centres, "bucket"))
-    sets = stored(_full_sets(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), size))
-    pairs = stored(_pairs(members, "first").unionByName(_pairs(members, "last")).distinct())
+    shared = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    members = stored(members.join(shared, "bucket"))
+    company = members.groupBy("node").agg(F.sum("company").alias("company"))
+    sets = stored(_full_sets(texts.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), size))
+    members = members.select("bucket", "node")
+    centres = members.join(company, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    pairs = stored(_pairs(members.join(centres, "bucket"), "centre").distinct())
     same = signed.join(equal, ["f1", "f2"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     links = stored(_similar(pairs, sets, percent))
     groups = components(links)
