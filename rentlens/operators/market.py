@@ -50,12 +50,21 @@ def average_rent(snapshots: DataFrame) -> DataFrame:
 
 
 def market_overview(snapshots: DataFrame) -> DataFrame:
-    """The dashboard's four headline figures in one scan."""
-    return snapshots.agg(
-        F.count(F.lit(1)).alias("total_snapshots"),
-        F.count_distinct(ID).alias("unique_listings"),
-        rounded_long(F.percentile(RENT, 0.5)).alias("median_rent"),
-        rounded_long(F.avg(RENT)).alias("avg_rent"),
+    """The dashboard's four headline figures.
+
+    Rents are counted first and the median is weighted by these counts. Distinct listings
+    are counted apart: in one aggregate, every listing would get a buffer of rents.
+    """
+    rents = snapshots.groupBy(RENT).agg(F.count(F.lit(1)).alias("_n"), F.lit(0).cast("long").alias("_ids"))
+    ids = snapshots.agg(F.count_distinct(ID).alias("_ids")).select(
+        F.lit(None).cast(snapshots.schema[RENT].dataType).alias(RENT), F.lit(0).cast("long").alias("_n"), "_ids"
+    )
+    priced = F.sum(F.when(F.col(RENT).isNotNull(), F.col("_n")))
+    return rents.unionByName(ids).agg(
+        F.sum("_n").alias("total_snapshots"),
+        F.sum("_ids").alias("unique_listings"),
+        rounded_long(F.percentile(RENT, 0.5, F.col("_n"))).alias("median_rent"),
+        rounded_long(F.sum(F.col(RENT).cast("double") * F.col("_n")) / priced).alias("avg_rent"),
     )
 
 
@@ -103,13 +112,17 @@ def hourly_quartiles(snapshots: DataFrame) -> DataFrame:
 
 
 def hourly_market(snapshots: DataFrame) -> DataFrame:
-    """Per clock hour: snapshots, distinct listings and rounded rent quartiles, in one pass."""
-    q = F.percentile(RENT, list(QUARTILES))
-    return snapshots.groupBy(clock_hour().alias("time")).agg(
+    """Per clock hour: snapshots, distinct listings and rounded rent quartiles.
+
+    Listings and rents are aggregated apart, for the reason given at ``market_overview``.
+    """
+    volume = snapshots.groupBy(clock_hour().alias("time")).agg(
         F.count(F.lit(1)).alias("total_snapshots"),
         F.count_distinct(ID).alias("unique_listings"),
-        q.alias("q"),
-    ).select(
+    )
+    rents = snapshots.groupBy(clock_hour().alias("_hour"), RENT).agg(F.count(F.lit(1)).alias("_n"))
+    quartiles = rents.groupBy("_hour").agg(F.percentile(RENT, list(QUARTILES), F.col("_n")).alias("q"))
+    return volume.join(quartiles, F.col("time").eqNullSafe(F.col("_hour"))).select(
         "time",
         "total_snapshots",
         "unique_listings",
