@@ -189,3 +189,14 @@ def test_digest_of_kept_words(spark, sf_small):
     row = jobs.remove_repeated_passages(spark, sf_small).where("n_removed = 0").first()
     text = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).where(F.col("doc_id") == row["doc_id"]).first()["text"]
     assert row["kept_sha256"] == hashlib.sha256(" ".join(WORD.findall(text)).encode()).hexdigest()
+
+
+def test_near_duplicates_of_long_texts(spark):
+    """Long texts have many hashes with equal first bits; links at the threshold must survive these."""
+    words = [f"w{i}" for i in range(30_000)]
+    # 27,000 of 30,000 words in common: 81.8% of the union; 26,400 of them: 78.6%.
+    close = words[:27_000] + [f"x{i}" for i in range(3_000)]
+    apart = words[:26_400] + [f"y{i}" for i in range(3_600)]
+    rows = [(1, " ".join(words)), (2, " ".join(close)), (3, " ".join(apart))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
