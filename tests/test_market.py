@@ -105,3 +105,13 @@ def test_price_changes_across_bucket_edges(spark):
     df = spark.createDataFrame(rows, "source string, external_id string, monthly_rent long, collected_at timestamp")
     got = [(r.old_rent, r.new_rent) for r in m.price_changes(df, bucket_seconds=3600).orderBy("changed_at").collect()]
     assert got == [(100, 120), (120, 90), (90, 95)]
+
+
+def test_overview_and_hours_of_odd_rows(spark):
+    """Rows without a time, an id or a rent count as snapshots; an empty history gives zeros and nulls."""
+    columns = "external_id string, monthly_rent long, collected_at timestamp"
+    rows = spark.createDataFrame([("a", 10, None), ("a", None, None), (None, 30, None)], columns)
+    assert tuple(m.market_overview(rows).first()) == (3, 1, 20, 20)
+    assert tuple(m.hourly_market(rows).first()) == (None, 3, 1, 15, 20, 25)
+    assert tuple(m.market_overview(rows.limit(0)).first()) == (0, 0, None, None)
+    assert m.hourly_market(rows.limit(0)).isEmpty()
