@@ -6,9 +6,12 @@ borrows from a full one that a fixed random order of bins names. Documents that
 on a band of the signature are candidates. Within such a bucket each document is
 compared with one centre only, so candidates grow with the documents and not with their
 square. The centre is the document that shares its buckets with the most others: of many
-edited copies, that is the one closest to what they were copied from. While documents of a
-bucket are in several groups, further rounds draw another centre from those outside its
-first group, until two rounds find no link.
+edited copies, that is the one closest to what they were copied from.
+
+Buckets that still hold several groups are then finished without loss. Each of their
+documents lists its rarest shingles, just so many that two similar documents must have one
+in common. Documents are compared with one centre per listed shingle first, which joins
+most of a large group, and then all pairs of different groups that share one are compared.
 Candidates are linked if their full sets are similar enough, and links form groups.
 Documents with equal sets count as one until the end.
 """
@@ -28,6 +31,7 @@ from rentlens.llm.words import mix, sequence_hashes, slices, split_words
 
 BANDS, ROWS = 32, 4
 _EMPTY = np.uint64(2**64 - 1)
+_CELL_BITS = 22  # first bits of a shingle's hash by which its documents are counted
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +147,74 @@ def _pairs(rows: DataFrame, centre: str) -> DataFrame:
     return rows.where(F.col(centre) != F.col("node")).select(F.least(centre, "node").alias("a"), F.greatest(centre, "node").alias("b"))
 
 
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lists, and where each list starts."""
+    values = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return values, np.r_[0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """For each cell of hashes a class that grows with the number of its shingles; 0 if there is one at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, n = np.unique(_flat(batch["shingles"])[0] >> np.uint64(64 - _CELL_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(n)], names=["cell", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    rows = counted.toArrow()  # as many as there are cells at most
+    classes = np.zeros(1 << _CELL_BITS, np.uint8)
+    classes[rows["cell"].to_numpy()] = np.minimum(11 * np.log2(rows["n"].to_numpy()), 255)
+    return classes
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set: shingle, node, size (of the set) and place (from the rarest, 0).
+
+    In one order of all shingles, two sets that share percent of their union share one of
+    these. Any order will do; with rare ones first few sets meet. Those that no other set
+    has are left out where that is known.
+    """
+    classes = _rarity(sets)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, first = _flat(batch["shingles"])
+            rank = classes[values >> np.uint64(64 - _CELL_BITS)].astype(np.uint64)
+            keys = (rank << np.uint64(56)) | (values & np.uint64(2**56 - 1))
+            for start, stop in zip(first[:-1].tolist(), first[1:].tolist()):
+                keys[start:stop].sort()
+            sizes = np.diff(first)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(keys)) - first[owner]
+            at = np.flatnonzero((place <= sizes[owner] - -(-percent * sizes[owner] // 100)) & (keys >> np.uint64(56) > 0))
+            node = batch["node"].take(pa.array(owner[at]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[at].view(np.int64)), node, pa.array(sizes[owner[at]]), pa.array(place[at])], names=["shingle", "node", "size", "place"]
+            )
+
+    return sets.select("node", "shingles").mapInArrow(choose, "shingle long, node long, size long, place long")
+
+
+def _pairs_apart(rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups that share a listed shingle and can be similar.
+
+    The smaller set of a pair must have the shingle at an earlier place (early) than the
+    larger one. What a shingle's largest group has is joined with the others only, so no
+    group is joined with itself.
+    """
+    early = (100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")
+    rows = rare.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).withColumn("early", early)
+    sizes = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    shared = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"), F.max("early").alias("any"))
+    rows = stored(rows.join(shared.where("groups > 1 and any").select("shingle", "main"), "shingle").withColumn("rest", F.col("component") != F.col("main")).drop("main"))
+    small = rows.where("early").select("shingle", "rest", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "place", "component")])
+    reach = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))  # no more can be shared
+    alike = (F.col("size_a") <= F.col("size")) & (F.col("component_a") != F.col("component")) & ((100 + percent) * reach >= percent * (F.col("size_a") + F.col("size")))
+    met = [small.where(a).drop("rest").join(rows.where(b), "shingle").where(alike) for a, b in (("rest", "true"), ("not rest", "rest"))]
+    return met[0].unionByName(met[1]).select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least percent of their union.
 
@@ -150,8 +222,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     doc_id that it is linked to, directly or not, or its own) and kept (whether that is
     its own). Documents without words are linked with nothing. Rows with one doc_id count
     as one document. A null doc_id has no component and is kept. Only doc_id and text are
-    read. A pair at the threshold shares a band with a chance above 0.9999999; it can only
-    stay apart if no round draws a centre that links the two.
+    read. A pair at the threshold shares a band with a chance above 0.9999999, and every
+    such pair ends in one group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(_sign(texts, size))
@@ -164,30 +236,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = stored(_full_sets(texts.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), size))
     members = members.select("bucket", "node")
     centres = members.join(company, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
-    pairs = stored(_pairs(members.join(centres, "bucket"), "centre").distinct())
     same = signed.join(equal, ["f1", "f2"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
-    links = stored(_similar(pairs, sets, percent))
+    links = stored(_similar(_pairs(members.join(centres, "bucket"), "centre").distinct(), sets, percent))
+    groups = components(links)
+    # Finish the buckets that hold several groups.
+    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    unfinished = members.join(mixed, "bucket", "left_semi").select("node").distinct()
+    rare = stored(_rarest(stored(sets.join(unfinished, "node", "left_semi")), percent))
+    centres = rare.join(company, "node").groupBy("shingle").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    links = links.unionByName(stored(_similar(_pairs(rare.join(centres, "shingle"), "centre").distinct(), sets, percent)))
     groups = components(links)
-    turn = quiet = 0
-    while quiet < 2:  # rounds in a row without a new link
-        # In each bucket, compare a document outside the first group with all outside its own.
-        # Buckets draw it differently, so that documents apart in several get their turn soon.
-        turn += 1
-        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        least = grouped.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-        grouped = stored(grouped.join(least, "bucket"))
-        mask = F.xxhash64("bucket", F.lit(turn))
-        drawn = grouped.where("component <> main").groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("drawn"))
-        centres = drawn.select("bucket", F.col("drawn").bitwiseXOR(mask).alias("centre"))
-        owners = grouped.select(F.col("node").alias("centre"), F.col("component").alias("own")).distinct()
-        apart = grouped.join(centres.join(owners, "centre"), "bucket").where("component <> own")
-        new = stored(_pairs(apart, "centre").distinct().join(pairs, ["a", "b"], "left_anti"))
-        found = stored(_similar(new, sets, percent))
-        members, pairs = grouped.select("bucket", "node"), pairs.unionByName(new)
-        quiet = quiet + 1 if found.isEmpty() else 0
-        if not quiet:
-            links = links.unionByName(found)
-            groups = components(links)
+    found = stored(_similar(stored(_pairs_apart(rare, groups, percent)), sets, percent))
+    if not found.isEmpty():
+        groups = components(links.unionByName(found))
     # Documents with equal sets follow the one that stood for them.
     groups = groups.select(F.col("node").alias("b"), "component")
     followed = same.unionByName(same.select(F.col("b").alias("a"), "b")).distinct().join(groups, "b", "left")

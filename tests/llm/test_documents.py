@@ -200,3 +200,14 @@ def test_near_duplicates_of_long_texts(spark):
     rows = [(1, " ".join(words)), (2, " ".join(close)), (3, " ".join(apart))]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1)
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_near_duplicates_within_a_family_of_pages(spark):
+    """Pages of one template are 0.78 alike and meet in large buckets; the few closer pairs among them must be found."""
+    template = [f"t{i}" for i in range(175)]
+    pages = [template + [f"p{k}x{i}" for i in range(25)] for k in range(1000)]
+    for k in range(0, 1000, 25):  # 178 of 222 words in common: 80.2%
+        pages[k + 7] = pages[k][:178] + [f"q{k}x{i}" for i in range(22)]
+    rows = [(k, " ".join(words)) for k, words in enumerate(pages)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - 7 if k % 25 == 7 else k for k in range(1000)}
