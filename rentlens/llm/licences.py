@@ -1,8 +1,9 @@
 """Recognise licences by the sentences they are made of, with built-in functions.
 
-A text is cut into sentences, each is normalised and looked up among the known
-licence sentences, and the resulting ids are matched against rules: a rule names
-the sentences that a licence or notice consists of, in their order.
+A text is reduced to its words, so that line breaks and comment marks don't matter. The
+known licence sentences and notices are looked up in it, and the resulting ids are
+matched against rules: a rule names the sentences that a licence or notice consists
+of, in their order.
 """
 
 from __future__ import annotations
@@ -10,20 +11,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of well-known licences and notices, normalised: lower case, words only.
+# Words before the name of a licence that make it a notice, as a pattern.
+NOTICE = (
+    r"(?:(?:(?<!not )(?:licensed|released|distributed|redistributed|published|provided|available|covered|modify it) under|(?<!not )subject to)"
+    r" (?:the )?(?:terms (?:and conditions )?of )?(?:the |an |a )?|spdx license identifier )"
+)
+
+
+def _gnu(*names: str, version: str) -> tuple[str, ...]:
+    forms = ("{} version {}", "{} v{}", "{} {}", "{}v{}", "{} as published by the free software foundation either version {}", "{} as published by the free software foundation version {}")
+    return tuple(form.format(name, version) for name in names for form in forms)
+
+
+# Names of licences after NOTICE, in lower case, words only.
+NAMES = {
+    "apache-notice": ("apache license version 2 0", "apache license 2 0", "apache 2 0", "apache 2 0 license", "apache license v2 0"),
+    "mit-notice": ("mit license", "mit licence", "mit"),
+    "gpl3-notice": _gnu("gnu general public license", "gnu gpl", "gpl", version="3"),
+    "gpl2-notice": _gnu("gnu general public license", "gnu gpl", "gpl", version="2"),
+    "gpl-notice": ("gnu general public license", "gnu gpl", "gpl"),
+    "lgpl3-notice": _gnu("gnu lesser general public license", "gnu lgpl", "lgpl", version="3"),
+    "lgpl21-notice": _gnu("gnu lesser general public license", "gnu lgpl", "lgpl", version="2 1"),
+    "lgpl-notice": ("gnu lesser general public license", "gnu library general public license", "gnu lgpl", "lgpl"),
+    "agpl3-notice": _gnu("gnu affero general public license", "gnu agpl", "agpl", version="3"),
+    "mpl-notice": ("mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0", "mpl 2 0"),
+    "epl2-notice": ("eclipse public license 2 0", "eclipse public license v 2 0", "eclipse public license version 2 0", "eclipse public license v2 0", "epl 2 0"),
+    "epl1-notice": ("eclipse public license 1 0", "eclipse public license v 1 0", "eclipse public license version 1 0", "eclipse public license v1 0", "epl 1 0"),
+    "isc-notice": ("isc license", "isc"),
+    "bsd-notice": ("bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd license", "3 clause bsd license", "bsd style license"),
+    "unlicense-notice": ("unlicense",),
+    "cc-by-nc-notice": ("cc by nc 4 0", "creative commons attribution noncommercial 4 0", "creative commons attribution non commercial 4 0"),
+    "cc-by-notice": ("cc by 4 0", "creative commons attribution 4 0"),
+    "cc-by-sa-notice": ("cc by sa 4 0", "creative commons attribution sharealike 4 0", "creative commons attribution share alike 4 0"),
+    "cc0-notice": ("cc0 1 0", "cc0", "creative commons zero v1 0 universal"),
+}
+
+# Sentences of well-known licences, normalised alike.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
+    "apache-title": "apache license version 2 0 january 2004",
     "gpl-free": "this program is free software",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc0-notice": "licensed under cc0 1 0",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl21-title": "gnu lesser general public license version 2 1 february 1999",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-title": "mozilla public license version 2 0 1 definitions",
+    "epl2-title": "eclipse public license v 2 0 the accompanying program is provided under the terms of this eclipse public license",
+    "epl1-title": "eclipse public license v 1 0 the accompanying program is provided under the terms of this eclipse public license",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
+    "cc0-title": "cc0 1 0 universal",
     "bsd-conditions": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -33,41 +74,58 @@ SENTENCES = {
 
 # Licence or notice: the sentences it needs, in order; others may stand between.
 RULES = {
-    "Apache-2.0": [["apache-notice"], ["apache-use", "apache-copy"]],
-    "MIT": [["mit-notice"], ["mit-licensed"], ["mit-notice-kept"]],
-    "GPL-3.0": [["gpl3-notice"]],
-    "GPL": [["gpl-free", "gpl-hope"]],
+    "Apache-2.0": [["apache-notice"], ["apache-use", "apache-copy"], ["apache-title"]],
+    "MIT": [["mit-notice"], ["mit-notice-kept"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl3-title"]],
+    "GPL-2.0": [["gpl2-notice"], ["gpl2-title"]],
+    "GPL": [["gpl-notice"], ["gpl-free  gpl-hope"]],  # with a notice between them, that one counts
+    "LGPL-3.0": [["lgpl3-notice"], ["lgpl3-title"]],
+    "LGPL-2.1": [["lgpl21-notice"], ["lgpl21-title"]],
+    "LGPL": [["lgpl-notice"]],
+    "AGPL-3.0": [["agpl3-notice"], ["agpl3-title"]],
+    "MPL-2.0": [["mpl-notice"], ["mpl-terms"], ["mpl-title"]],
+    "EPL-2.0": [["epl2-notice"], ["epl2-title"]],
+    "EPL-1.0": [["epl1-notice"], ["epl1-title"]],
+    "ISC": [["isc-notice"], ["isc-grant"]],
+    "Unlicense": [["unlicense-notice"], ["unlicense-free"]],
     "CC-BY-NC-4.0": [["cc-by-nc-notice"]],
     "CC-BY-4.0": [["cc-by-notice"]],
     "CC-BY-SA-4.0": [["cc-by-sa-notice"]],
-    "CC0-1.0": [["cc0-notice"]],
-    "BSD": [["bsd-conditions", "bsd-source", "bsd-binary"], ["bsd-conditions", "bsd-source"]],
+    "CC0-1.0": [["cc0-notice"], ["cc0-title"]],
+    "BSD": [["bsd-notice"], ["bsd-conditions", "bsd-source", "bsd-binary"], ["bsd-conditions", "bsd-source"]],
     "all-rights-reserved": [["rights-reserved"]],
 }
 
-# Every known sentence holds one of these, so other texts need not be cut up.
-CUES = ("licen", "rights reserved", "free software", "warranty", "redistribution", "copyright notice")
+# Every known sentence and notice holds one of these, so other texts need not be searched.
+CUES = ("licen", "rights reserved", "free software", "warranty", "redistribution", "copyright notice", "permission to use", "public domain", "cc0", " under ", "subject to")
+
+
+def normalised(text: Column) -> Column:
+    """The text in lower case, with everything but letters and digits as single spaces."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
-def normalised_sentences(text: Column) -> Column:
-    """The sentences of a text in lower case, with everything but letters and digits as single spaces."""
-    parts = F.split(F.lower(text), r"(?<=[.!?;:,])\s*\n+\s*|(?<=[.!?;:])\s+|\n\s*\n")
-    return F.transform(parts, lambda x: F.trim(F.regexp_replace(x, r"[^\p{L}\p{N}]+", " ")))
+def _any(phrases: list[str]) -> str:
+    return "(?:" + "|".join(sorted(phrases, key=len, reverse=True)) + ")"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Add licence_sentences and licences, two arrays of names, to the documents.
 
-    licence_sentences has the known sentences of the text in order, with repeats.
-    licences has the rules that they fulfil, in the order of RULES. A null or empty
-    text has neither. Rows are otherwise left as they are.
+    licence_sentences has the known sentences and notices of the text in order, with
+    repeats. licences has the rules that they fulfil, in the order of RULES. A null or
+    empty text has neither. Rows are otherwise left as they are.
     """
-    small = F.lower("text")
+    small = F.regexp_replace(F.lower("text"), r"\s+", " ")
     cue = small.contains(CUES[0])
     for word in CUES[1:]:
         cue = cue | small.contains(word)
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    found = F.filter(F.transform(normalised_sentences(F.col("text")), lambda x: F.try_element_at(known, x)), lambda x: x.isNotNull())
+    names = {phrase: name for name, phrases in NAMES.items() for phrase in phrases}
+    sentences = {phrase: name for name, phrase in SENTENCES.items()}
+    known = F.create_map(*[F.lit(x) for pair in (names | sentences).items() for x in pair])
+    pattern = rf"\b(?:{_any([*sentences])}|{NOTICE}{_any([*names])})\b"
+    matches = F.regexp_extract_all(normalised(F.col("text")), F.lit(pattern), F.lit(0))
+    found = F.transform(matches, lambda x: F.coalesce(F.try_element_at(known, x), F.try_element_at(known, F.regexp_replace(x, f"^{NOTICE}", ""))))
     docs = docs.withColumn("licence_sentences", F.when(cue, found).otherwise(F.expr("cast(array() as array<string>)")))
     line = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))
     met = [F.when(line.rlike("|".join(".*".join(f" {s} " for s in way) for way in ways)), F.lit(name)) for name, ways in RULES.items()]

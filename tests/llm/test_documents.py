@@ -162,6 +162,49 @@ def test_licences(spark, empty):
     assert all(any(cue in sentence for cue in licences.CUES) for sentence in licences.SENTENCES.values())
 
 
+GNU = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+
+
+@pytest.mark.parametrize(("text", "names"), [
+    (GNU.format("General Public License"), ["GPL-3.0"]),
+    (GNU.format("Lesser General Public License"), ["LGPL-3.0"]),
+    (GNU.format("Affero General Public License"), ["AGPL-3.0"]),
+    ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.', ["Apache-2.0"]),
+    ("# you may not use this file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n#  http://www.apache.org/licenses/", ["Apache-2.0"]),
+    ("This work is licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("This file is released under the MIT License", ["MIT"]),
+    ("It is not released under the MIT License", []),
+    ("// SPDX-License-Identifier: EPL-2.0", ["EPL-2.0"]),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+])
+def test_standard_licence_headers(spark, text, names):
+    assert licences.scan_licences(spark.createDataFrame([(text,)], "text string")).first()["licences"] == names
+
+
+def test_full_licence_texts(spark):
+    folder = "/usr/share/common-licenses"
+    full = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD"}
+    there = [name for name in full if os.path.exists(f"{folder}/{name}")]
+    if not there:
+        pytest.skip("this system has no licence texts")
+    rows = []
+    for name in there:
+        with open(f"{folder}/{name}", encoding="utf-8") as file:
+            rows.append((name, file.read()))
+    for row in licences.scan_licences(spark.createDataFrame(rows, "name string, text string")).collect():
+        assert full[row["name"]] in row["licences"], row["name"]
+
+
 def test_languages_on_held_out_texts(spark, sf_mid, empty):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
