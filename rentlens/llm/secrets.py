@@ -112,15 +112,18 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     """Add secrets, array<struct<start, kind, end>>, to the documents.
 
     Positions count characters from 0, end exclusive. kind is a place in KINDS.
-    Spans are in order of start, then kind. A random token is left out where a fixed
-    pattern already covers a part of it. A null text has none.
+    Spans are in order of start, then kind. A random token is left out if the spans of
+    the fixed patterns cover all of it. A null text has none.
     """
     found = with_pattern_spans(docs)
     fixed = F.concat("assign", "access", "hex")
     long = F.filter(_matches(F.col("text"), LONG), lambda x: _likelihood_ratio(x["found"], model) > MARGIN)
-    found = found.withColumn("random", F.when(F.col("text").rlike(LONG), long).otherwise(F.expr(_NONE))).withColumn(
-        "random", F.filter("random", lambda x: ~F.exists(fixed, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    )
+
+    def uncovered(x: Column) -> Column:
+        reached = F.aggregate(F.array_sort(fixed), x["start"], lambda at, y: F.when(y["start"] <= at, F.greatest(at, y["end"])).otherwise(at))
+        return reached < x["end"]
+
+    found = found.withColumn("random", F.when(F.col("text").rlike(LONG), long).otherwise(F.expr(_NONE))).withColumn("random", F.filter("random", uncovered))
 
     def numbered(k: int) -> Column:
         return F.transform(KINDS[k], lambda x: F.struct(x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end")))

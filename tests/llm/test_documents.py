@@ -147,6 +147,10 @@ def test_secrets(spark, empty):
         assert [x for x in spans if x[1] < 3] == sorted(want)
         assert [text[a:b] for a, kind, b in spans if kind == 3] == ([keys[0]] if row["doc_id"] == 6 else [])
         assert row["masked"] == row["text"] if not spans else all(text[a:b] not in row["masked"] for a, _, b in spans)
+    # A made-up access token, whose leading number alone fits a fixed pattern.
+    token = f"1234567890123456789-{keys[0]}{keys[1][:8]}"
+    row = secrets.find_secrets(spark.createDataFrame([(f"see {token} there",)], "text string"), model).withColumn("masked", secrets.mask_secrets(F.col("text"), F.col("secrets"))).first()
+    assert (4, 3, 4 + len(token)) in [tuple(x) for x in row["secrets"]] and row["masked"] == "see [secret] there"
     assert secrets.find_secrets(empty, secrets.fit_random_model(secrets.labelled_samples(empty))).count() == 0
 
 
