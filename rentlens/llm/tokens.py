@@ -52,7 +52,7 @@ class ByteTokenizer:
 
     The file's merges must be in the order of their ids, as is usual; words are then
     encoded by tiktoken from the same vocabulary, which is several times faster.
-    Special tokens in a text are ordinary text.
+    The file's added tokens, such as an end mark, keep their own ids within a text.
     """
 
     def __init__(self, path: str):
@@ -65,10 +65,20 @@ class ByteTokenizer:
         ranks = {bytes(marks[c] for c in piece): i for piece, i in vocabulary.items() if i < 256 + len(merges)}
         encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._known = _KnownWords(encoding.encode_ordinary)
+        added = described.get("added_tokens") or []
+        if any(x.get(flag) for x in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        self._added = {x["content"]: array("I", [x["id"]]).tobytes() for x in added}
+        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(longest_first)})") if added else None
+
+    def _encode_with_added(self, text: str) -> bytes:
+        parts = self._cut.split(text)
+        return b"".join(self._added[x] if k % 2 else b"".join(map(self._known.__getitem__, split_before_space(x))) for k, x in enumerate(parts) if x)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        find = self._known.__getitem__
-        return [b"".join(map(find, split_before_space(text))) for text in texts]
+        find, cut = self._known.__getitem__, self._cut
+        return [self._encode_with_added(text) if cut and cut.search(text) else b"".join(map(find, split_before_space(text))) for text in texts]
 
 
 class _KnownWords(dict):

@@ -27,7 +27,7 @@ def _texts() -> list[str | None]:
     passage = " ".join(f"same{k}" for k in range(25))
     near = [salad[1].replace(salad[1].split()[k], f"new{k}", 1) for k in (3, 20, 41)]
     cut = [f"{salad[3]} {passage} {salad[4]}", f"{passage}\n\n{salad[0]}", f"{salad[4]}\t{passage}"]
-    odd = [None, "", " ", "\n \t", "one", "One", "one two", "日本語 é x  y", "▁a  ▁b\n\n c", "z " * 3000, "a\0b  c"]
+    odd = [None, "", " ", "\n \t", "one", "One", "one two", "日本語 é x  y", "▁a  ▁b\n\n c", "z " * 3000, "a\0b  c", "end <|endoftext|> <|endoftext|>\n next<|endoftext|>"]
     return [*salad, salad[0], salad[0].upper(), *near, *cut, *odd]
 
 
