@@ -15,6 +15,7 @@ from rentlens.llm.tokens import tokenizer_file
 from rentlens.session import new_run_dir, read_table
 
 LEAST_QUALITY = 0.2  # a document goes when it is good with a smaller probability
+MOST_TOXIC = 0.5  # or when it is toxic with a greater one
 PASSAGE_WORDS = 50
 
 
@@ -24,10 +25,12 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier finds bad; a null doc_id stays."""
-    model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
-    judged = quality.judge_quality(docs, model).groupBy("doc_id").agg(F.max("p_good").alias("p_good"))
-    return docs.join(judged.where(F.col("p_good") < LEAST_QUALITY).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the classifiers find bad or toxic; a null doc_id stays."""
+    labels = read_table(spark, data_dir, "labels")
+    good = quality.judge_quality(docs, quality.learn_quality(docs, labels)).groupBy("doc_id").agg(F.max("p_good").alias("p"))
+    toxic = quality.judge_quality(docs, quality.learn_quality(docs, labels, label="toxic")).where(F.col("p_good") > MOST_TOXIC)
+    gone = good.where(F.col("p") < LEAST_QUALITY).select("doc_id").unionByName(toxic.select("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -230,6 +230,14 @@ def test_quality_on_held_out_labels(spark, sf_mid, docs, empty):
     assert quality.judge_quality(empty, none).count() == 0
 
 
+def test_toxic_documents_on_held_out_labels(spark, data_root):
+    table, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.learn_quality(table.where("doc_id % 2 = 0"), labels, label="toxic")
+    judged = quality.judge_quality(table, model).where("doc_id % 2 = 1").join(labels, "doc_id")
+    shares = {r["toxic"]: r["found"] for r in judged.groupBy("toxic").agg(F.avg((F.col("p_good") > 0.5).cast("int")).alias("found")).collect()}
+    assert shares[1] > 0.5 and shares[0] < 0.01, shares
+
+
 def test_digest_of_kept_words(spark, sf_small):
     from rentlens.llm import jobs
 
