@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import languages, licences, near_duplicates, neighbours, packing, pieces, quality, secrets, substrings, vector_duplicates
+from rentlens.llm import (
+    languages, licences, near_duplicates, neighbours, packing, phrases, pieces, products, quality, resampling, secrets,
+    substrings, vector_duplicates,
+)
 from rentlens.llm.tokens import tokenizer_file
 from rentlens.session import read_table
 
@@ -93,3 +96,23 @@ def identify_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences and notices that each document carries."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return licences.scan_licences(docs).select("doc_id", "licences", "licence_sentences")
+
+
+def find_largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one, in steps of 1/256."""
+    def weight(x: Column) -> Column:
+        return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x.cast("double")))
+
+    weights = F.transform("embedding", weight)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", weights.alias("weights"))
+    return products.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to four words that mostly stand together, the best 2000 of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10)
