@@ -9,6 +9,7 @@ from several groups, which are added up at the end.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.storage import stored
-from rentlens.llm.words import slices
+from rentlens.llm.words import mix, range_hashes, slices
 
 GROUP = 1 << 17  # suffixes that a group should have
 HELD = 1 << 20  # different suffixes that a task holds at most
@@ -43,8 +44,11 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at]))
 
 
-def _suffixes(texts: pa.Array, longest: int) -> Iterator[pa.Array]:
-    """At each word of each text, the run of up to longest words that starts there and stays in its piece."""
+def _suffixes(texts: pa.Array, longest: int, split: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """At each word of each text, the run of up to longest words that starts there and stays in its piece.
+
+    Comes with a hash of the run's first words: one, or more while they are among split.
+    """
     texts = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(b""), pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = _MARKS[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
@@ -54,24 +58,60 @@ def _suffixes(texts: pa.Array, longest: int) -> Iterator[pa.Array]:
     starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
     ends = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
     piece = np.cumsum(data == 10)[starts]
-    last = np.minimum(np.arange(len(starts)) + longest, np.searchsorted(piece, piece, "right")) - 1
+    last = np.searchsorted(piece, piece, "right") - 1
+    whole = ends[np.minimum(np.arange(len(starts)) + longest - 1, last)]
+    first = range_hashes(data, starts, ends)
+    for words in range(2, longest + 1) if len(split) else ():
+        longer = range_hashes(data, starts, ends[np.minimum(np.arange(len(starts)) + words - 1, last)])
+        first = np.where(np.isin(first, split), longer, first)
     for at in range(0, len(starts), _RUNS):
-        yield _cut(data, starts[at : at + _RUNS], ends[last[at : at + _RUNS]])
+        yield _cut(data, starts[at : at + _RUNS], whole[at : at + _RUNS]), first[at : at + _RUNS]
 
 
-def suffixes(docs: DataFrame, longest: int) -> DataFrame:
-    """lang, suffix and n: the runs of up to longest words at every word, counted slice by slice."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    for batch in batches:
+        for part in slices(batch.sort_by("lang"), "text", _SLICE):
+            for lang in pc.unique(part["lang"]).to_pylist():
+                yield lang, part.filter(pc.equal(part["lang"], lang))["text"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.sort_by("lang"), "text", _SLICE):
-                for lang in pc.unique(part["lang"]).to_pylist():
-                    for found in _suffixes(part.filter(pc.equal(part["lang"], lang))["text"], longest):
-                        counts = pc.value_counts(found)
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *counts.flatten()], names=["lang", "suffix", "n"])
 
-    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(count, "lang string, suffix string, n long")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+
+
+def grouped_suffixes(docs: DataFrame, longest: int, groups: int, split: np.ndarray) -> DataFrame:
+    """The suffixes of the texts and their counts, packed into one row per slice of text, language and group."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _by_language(batches):
+            for found, first in _suffixes(texts, longest, split):
+                coded = found.dictionary_encode()
+                places = coded.indices.to_numpy()
+                counts, starts = np.bincount(places, minlength=len(coded.dictionary)).astype(np.uint32), np.zeros(len(coded.dictionary), np.uint64)
+                starts[places] = first
+                group = (mix(starts + np.uint64(zlib.crc32(lang.encode()))) % np.uint64(groups)).astype(np.int64)
+                order = np.lexsort((starts, group))  # equal beginnings side by side, which compresses well
+                edges = np.flatnonzero(np.r_[True, np.diff(group[order]) > 0, True]) if len(order) else np.zeros(1, np.int64)
+                phrases = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), coded.dictionary.take(pa.array(order)))
+                counts = counts[order]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(group[order][edges[:-1]]),
+                        pa.array([lang] * len(phrases), pa.string()),
+                        pc.binary_join(phrases, "\n"),
+                        pa.array([counts[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
+                    ],
+                    names=["group", "lang", "suffixes", "counts"],
+                )
+
+    return _texts(docs).mapInArrow(pack, "group long, lang string, suffixes string, counts binary")
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    phrases = pc.split_pattern(batch["suffixes"], "\n")
+    langs = batch["lang"].take(pa.array(np.repeat(np.arange(len(phrases)), pc.list_value_length(phrases).to_numpy())))
+    counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint32)
+    return pa.RecordBatch.from_arrays([langs, phrases.flatten(), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
 
 
 def _without_last_word(phrases: pa.Array) -> pa.Array:
@@ -82,6 +122,14 @@ def _without_last_word(phrases: pa.Array) -> pa.Array:
     return _cut(data, offsets[:-1], np.maximum(last, offsets[:-1]))
 
 
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    """The hash of each phrase that the grouping of suffixes goes by."""
+    if not len(phrases):
+        return np.zeros(0, np.uint64)
+    offsets = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset : phrases.offset + len(phrases) + 1].astype(np.int64)
+    return range_hashes(np.frombuffer(phrases.buffers()[2] or b"", np.uint8), offsets[:-1], offsets[1:])
+
+
 def _merged(parts: list[pa.RecordBatch | pa.Table]) -> pa.Table:
     """One row per lang and phrase, with the sum of n."""
     table = pa.concat_tables([pa.table(x.columns, names=["lang", "phrase", "n"]) for x in parts])
@@ -108,24 +156,21 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     groups = size // (6 * GROUP) + 1
     split = _frequent_starts(docs.sample(min(1.0, SAMPLE / max(size, 1)), seed=5), longest, max(1 / groups / 2, 1 / MOST_SPLIT)) if groups > 1 else []
-    start: Column = F.col("suffix")
-    for words in range(longest - 1, 0, -1):
-        first = F.substring_index("suffix", " ", words)
-        start = F.when(~first.isin(split), first).otherwise(start)
-    group = F.pmod(F.xxhash64("lang", start), F.lit(groups)).alias("group")
-    scattered = pa.array(["", *split], pa.string())
+    spread = _hashes(pa.array(split, pa.string()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, whole = [], 0, True
 
         def counts() -> Iterator[pa.RecordBatch]:
             for part in _tree_counts(_merged(held), longest):
-                wanted = pc.or_(pc.greater_equal(part["n_sum"], least), pc.is_in(part["phrase"], scattered))
-                yield pa.RecordBatch.from_arrays((part.filter(wanted) if whole else part).columns, names=["lang", "phrase", "n"])
+                if whole:
+                    scattered = np.isin(_hashes(part["phrase"]), spread)
+                    part = part.filter(pc.or_(pc.greater_equal(part["n_sum"], least), pc.or_(pa.array(scattered), pc.equal(part["phrase"], ""))))
+                yield pa.RecordBatch.from_arrays(part.columns, names=["lang", "phrase", "n"])
 
         for batch in batches:
-            held.append(batch.select(["lang", "suffix", "n"]))
-            rows += batch.num_rows
+            held.append(_unpacked(batch))
+            rows += held[-1].num_rows
             if rows > HELD:
                 held = [_merged(held)]
                 rows = held[0].num_rows
@@ -136,14 +181,21 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
         if held:
             yield from counts()
 
-    found = suffixes(docs, longest).select(group, "lang", "suffix", "n").groupBy("group").applyInArrow(count, "lang string, phrase string, n long")
+    found = grouped_suffixes(docs, longest, groups, spread).groupBy("group").applyInArrow(count, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _frequent_starts(sample: DataFrame, longest: int, share: float) -> list[str]:
     """Phrases shorter than longest that start more than this share of the sample's suffixes: 1 / share for each length at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _by_language(batches):
+            for found, _ in _suffixes(texts, longest, np.zeros(0, np.uint64)):
+                yield pa.RecordBatch.from_arrays(pc.value_counts(found).flatten(), names=["suffix", "n"])
+
     starts = [F.substring_index("suffix", " ", words) for words in range(1, longest)]
-    rows = suffixes(sample, longest).select("n", F.explode(F.array_distinct(F.array(*starts))).alias("start"))
+    found = _texts(sample).mapInArrow(count, "suffix string, n long")
+    rows = found.select("n", F.explode(F.array_distinct(F.array(*starts))).alias("start"))
     sums = stored(rows.groupBy("start").agg(F.sum("n").alias("n")))
     total = sums.where(~F.contains("start", F.lit(" "))).agg(F.sum("n")).first()[0] or 0
     return [r["start"] for r in sums.where(F.col("n") > share * total).collect()]

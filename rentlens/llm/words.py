@@ -46,6 +46,24 @@ _POWERS = powers(_BASE, 2 * _BLOCK)
 _INVERSES = powers(_BASE_INVERSE, 2 * _BLOCK)
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each data[start:end]; starts and ends ascend."""
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        origin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, origin + _BLOCK, "right")))
+        span = int(ends[to - 1] - origin)
+        up = _POWERS if span < len(_POWERS) else powers(_BASE, span + 1)
+        down = _INVERSES if span < len(_INVERSES) else powers(_BASE_INVERSE, span + 1)
+        total = np.zeros(span + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data[origin : origin + span]] * up[:span], out=total[1:])
+        first, last = starts[at:to] - origin, ends[at:to] - origin
+        out[at:to] = mix((total[last] - total[first]) * down[first])
+        at = to
+    return out
+
+
 @dataclass
 class Words:
     """The words of several texts, in order.
@@ -62,20 +80,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        out = np.empty(len(self.starts), np.uint64)
-        at = 0
-        while at < len(self.starts):
-            origin = self.starts[at]
-            to = max(at + 1, int(np.searchsorted(self.ends, origin + _BLOCK, "right")))
-            span = int(self.ends[to - 1] - origin)
-            up = _POWERS if span < len(_POWERS) else powers(_BASE, span + 1)
-            down = _INVERSES if span < len(_INVERSES) else powers(_BASE_INVERSE, span + 1)
-            total = np.zeros(span + 1, np.uint64)
-            np.cumsum(_BYTE_VALUES[self.data[origin : origin + span]] * up[:span], out=total[1:])
-            starts, ends = self.starts[at:to] - origin, self.ends[at:to] - origin
-            out[at:to] = mix((total[ends] - total[starts]) * down[starts])
-            at = to
-        return out
+        return range_hashes(self.data, self.starts, self.ends)
 
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
