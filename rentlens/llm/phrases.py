@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.storage import stored
 from rentlens.llm.words import mix, range_hashes, slices
 
-GROUP = 1 << 17  # suffixes that a group should have
+GROUP = 1 << 19  # suffixes that a group should have at most
 HELD = 1 << 20  # different suffixes that a task holds at most
 SAMPLE = 16 << 20  # bytes of text that show which first words are frequent
 MOST_SPLIT = 20_000  # phrases of one length whose suffixes are spread over groups, at most
@@ -154,8 +154,9 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     of .,;:!? or a line end. A null lang is und.
     """
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    groups = size // (6 * GROUP) + 1
-    split = _frequent_starts(docs.sample(min(1.0, SAMPLE / max(size, 1)), seed=5), longest, max(1 / groups / 2, 1 / MOST_SPLIT)) if groups > 1 else []
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(size // (6 * GROUP), 4 * tasks)  # several groups for each task even out their sizes
+    split = _frequent_starts(docs.sample(min(1.0, SAMPLE / max(size, 1)), seed=5), longest, max(1 / groups / 2, 1 / MOST_SPLIT))
     spread = _hashes(pa.array(split, pa.string()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

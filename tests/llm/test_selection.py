@@ -85,7 +85,7 @@ def _collocations(rows: list[tuple], least: int, top: int) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("group, held", [(1 << 17, 1 << 20), (500, 1 << 20), (500, 60)])
+@pytest.mark.parametrize("group, held", [(1 << 19, 1 << 20), (50, 1 << 20), (500, 60)])
 def test_collocations(spark, monkeypatch, group, held):
     monkeypatch.setattr(phrases, "GROUP", group)
     monkeypatch.setattr(phrases, "HELD", held)
