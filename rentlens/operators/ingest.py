@@ -9,7 +9,7 @@ first-seen time is the minimum" makes replays harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.config import TRANSPORT_TYPES
@@ -315,3 +315,26 @@ def source_counts(classified: DataFrame, state: DataFrame) -> DataFrame:
             F.col("accepted").cast("long").alias("snapshots_added"),
         )
     )
+
+
+def hourly_report(classified: DataFrame, state: DataFrame, history: DataFrame) -> DataFrame:
+    """What each hourly run of a feed brings, in order: ads, new listings, and totals after it.
+
+    ``state`` and ``history`` are the tables before the first run.
+    """
+    hour = F.date_trunc("hour", "collected_at").alias("run_at")
+    runs = classified.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(F.col(REASON).isNull()).alias("accepted"),
+        F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+    )
+    keys = accepted(classified).select("source", tx.decimal_to_long(F.col("id")).cast("string").alias("external_id"), hour)
+    firsts = keys.groupBy("source", "external_id").agg(F.min("run_at").alias("run_at"))
+    new = firsts.join(state.select("source", "external_id"), ["source", "external_id"], "left_anti")
+    new = new.groupBy("run_at").agg(F.count(F.lit(1)).alias("new_listings"))
+    so_far = Window.orderBy("run_at")  # one row per hour
+    return runs.join(new, "run_at", "left").fillna(0, ["new_listings"]).select(
+        "run_at", "fetched", "accepted", "rejected", "new_listings",
+        (F.lit(state.count()) + F.sum("new_listings").over(so_far)).cast("long").alias("total_listings"),
+        (F.lit(history.count()) + F.sum("accepted").over(so_far)).cast("long").alias("total_snapshots"),
+    )

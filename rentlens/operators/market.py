@@ -111,18 +111,26 @@ def hourly_quartiles(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def hourly_market(snapshots: DataFrame) -> DataFrame:
+def hourly_rents(snapshots: DataFrame) -> DataFrame:
+    """How often each rent occurs in each clock hour; such counts of several batches add up."""
+    return snapshots.groupBy(clock_hour().alias("time"), RENT).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_ids(snapshots: DataFrame) -> DataFrame:
+    """The listings seen in each clock hour."""
+    return snapshots.select(clock_hour().alias("time"), ID).distinct()
+
+
+def market_of_hours(rents: DataFrame, ids: DataFrame) -> DataFrame:
     """Per clock hour: snapshots, distinct listings and rounded rent quartiles.
 
-    Listings and rents are aggregated apart, for the reason given at ``market_overview``.
+    Takes ``hourly_rents`` and ``hourly_ids`` of one or more batches together. Listings and
+    rents are aggregated apart, for the reason given at ``market_overview``.
     """
-    volume = snapshots.groupBy(clock_hour().alias("time")).agg(
-        F.count(F.lit(1)).alias("total_snapshots"),
-        F.count_distinct(ID).alias("unique_listings"),
-    )
-    rents = snapshots.groupBy(clock_hour().alias("_hour"), RENT).agg(F.count(F.lit(1)).alias("_n"))
-    quartiles = rents.groupBy("_hour").agg(F.percentile(RENT, list(QUARTILES), F.col("_n")).alias("q"))
-    return volume.join(quartiles, F.col("time").eqNullSafe(F.col("_hour"))).select(
+    sums = rents.groupBy("time", RENT).agg(F.sum("n").alias("n"))
+    figures = sums.groupBy("time").agg(F.sum("n").alias("total_snapshots"), F.percentile(RENT, list(QUARTILES), F.col("n")).alias("q"))
+    volume = ids.groupBy(F.col("time").alias("_hour")).agg(F.count_distinct(ID).alias("unique_listings"))
+    return figures.join(volume, F.col("time").eqNullSafe(F.col("_hour"))).select(
         "time",
         "total_snapshots",
         "unique_listings",
@@ -132,6 +140,41 @@ def hourly_market(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def hourly_market(snapshots: DataFrame) -> DataFrame:
+    """Per clock hour: snapshots, distinct listings and rounded rent quartiles."""
+    return market_of_hours(hourly_rents(snapshots), hourly_ids(snapshots))
+
+
+def rent_trend(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+    """The median rent of each room count per month, and its change from the month before.
+
+    Snapshots without a listing, or whose listing has no room count, form a group of their
+    own. A month without snapshots breaks the comparison. The history is counted per
+    listing, month and rent before it meets the listings, so a listing seen millions of
+    times stays small.
+    """
+    key = ["source", ID]
+    month = F.date_trunc("month", TS).alias("_month")
+    counted = snapshots.groupBy(*key, month, RENT).agg(F.count(F.lit(1)).alias("_n"))
+    rooms = listings.select(*key, "rooms").dropDuplicates(key)
+    sums = counted.join(rooms, key, "left").groupBy("_month", "rooms", RENT).agg(F.sum("_n").alias("_n"))
+    medians = sums.groupBy("_month", "rooms").agg(
+        F.sum("_n").alias("snapshots"), rounded_long(F.percentile(RENT, 0.5, F.col("_n"))).alias("median_rent")
+    )
+    by_month = Window.partitionBy("rooms").orderBy("_month")  # one row per month
+    follows = F.lag("_month").over(by_month) == F.add_months("_month", -1).cast("timestamp")
+    change = F.col("median_rent") - F.col("previous_median")
+    return medians.withColumn("previous_median", F.when(follows, F.lag("median_rent").over(by_month))).select(
+        F.date_format("_month", "yyyy-MM").alias("month"),
+        "rooms",
+        "snapshots",
+        "median_rent",
+        "previous_median",
+        change.alias("change_rub"),
+        F.when(F.col("previous_median") != 0, F.lit(100.0) * change / F.col("previous_median")).alias("change_pct"),
+    )
+
+
 def price_band(rent: Column) -> Column:
     """Label of the rent band; upper bounds are strict."""
     expr = None

@@ -70,6 +70,11 @@ def with_split(matrix: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return matrix.withColumn("split", split_of(["source", "external_id"], seed))
 
 
+def fold_of(folds: int, keys: list[str] = ("source", "external_id")) -> Column:
+    """A listing's fold, 0 to folds - 1, by a hash of its key that is independent of the split."""
+    return F.pmod(F.xxhash64(*keys, F.lit("fold")), F.lit(folds)).cast("int")
+
+
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """n, MAE (2 dp), MAPE in percent (2 dp) and R^2 (4 dp) in one pass."""
     y, p = F.col(label), F.col(prediction)
@@ -236,8 +241,12 @@ def stop_point(trace: list[float], patience: int) -> tuple[int, int | None]:
     return best, None
 
 
-def fit_rent_model(split_matrix: DataFrame, params: TrainingParams = TrainingParams()) -> FittedModel:
-    """Fit on 'train', stop early on 'validation'. Rows need the features, label and split."""
+def fit_rent_model(split_matrix: DataFrame, params: TrainingParams = TrainingParams(), expected: int | None = None) -> FittedModel:
+    """Fit on 'train', stop early on 'validation'. Rows need the features, label and split.
+
+    ``expected`` is the best round of an earlier fit on similar data: the first fit is then
+    long enough to see the patience run out after it, and a long search rarely starts anew.
+    """
     fit_rows = split_matrix.filter(F.col("split") != "test")
     stats = fit_rows.filter(F.col("split") == "train").agg(F.percentile(LABEL, 0.5).alias("m")).first()
     median = float(stats["m"])
@@ -253,7 +262,7 @@ def fit_rent_model(split_matrix: DataFrame, params: TrainingParams = TrainingPar
     valid_x = prep.transform(valid).select("_f_vec", SCALED).persist()
     has_valid = not valid_x.isEmpty()
 
-    rounds = min(params.max_rounds, FIRST_FIT_ROUNDS)
+    rounds = min(params.max_rounds, max(FIRST_FIT_ROUNDS, (expected or 0) + params.patience))
     while True:
         gbt = _gbt(params, rounds).fit(train_x)
         if not has_valid:
@@ -283,7 +292,7 @@ def feature_importance(model, test_rows: DataFrame, features=FEATURES) -> DataFr
     Each feature in turn is held at its test median (numeric) or most frequent
     value (categorical, ties to the smallest); its importance is the mean
     squared change of prediction, scaled so all features sum to 100. All
-    variants are scored in one pass over (test rows x variants).
+    variants are scored in one pass, each row with its plain prediction beside it.
     """
     numeric = [f for f in features if f not in CATEGORICAL_FEATURES]
     cats = [f for f in features if f in CATEGORICAL_FEATURES]
@@ -293,27 +302,18 @@ def feature_importance(model, test_rows: DataFrame, features=FEATURES) -> DataFr
         row = test_rows.groupBy(c).count().orderBy(F.desc("count"), F.asc(c)).first()
         modes[c] = row[c] if row else None
     dtypes = dict(test_rows.dtypes)
-    base = "__none__"
     # Medians of whole-number features may be halves: hold them as doubles.
     test_rows = test_rows.withColumns({f: F.col(f).cast("double") for f in numeric})
     dtypes |= dict.fromkeys(numeric, "double")
-    keyed = test_rows.withColumn("_row", F.monotonically_increasing_id())
-    variants = keyed.withColumn("_held", F.explode(F.array(*[F.lit(f) for f in [base, *features]])))
+    plain = model.transform(test_rows).select(*test_rows.columns, F.col(PREDICTION).alias("_p0"))
+    variants = plain.drop(PREDICTION).withColumn("_held", F.explode(F.array(*[F.lit(f) for f in features])))
     for f in features:
         held = medians[f] if f in numeric else modes[f]
         variants = variants.withColumn(
             f, F.when(F.col("_held") == f, F.lit(held).cast(dtypes[f])).otherwise(F.col(f))
         )
-    scored = model.transform(variants).select("_row", "_held", F.col(PREDICTION).alias("_p")).persist()
-    p0 = scored.filter(F.col("_held") == base).select("_row", F.col("_p").alias("_p0"))
-    raw = (
-        scored.filter(F.col("_held") != base)
-        .join(p0, "_row")
-        .groupBy(F.col("_held").alias("feature"))
-        .agg(F.avg((F.col("_p") - F.col("_p0")) ** 2).alias("raw"))
-    )
-    rows = {r["feature"]: float(r["raw"] or 0.0) for r in raw.collect()}
-    scored.unpersist()
+    raw = model.transform(variants).groupBy("_held").agg(F.avg((F.col(PREDICTION) - F.col("_p0")) ** 2).alias("raw"))
+    rows = {r["_held"]: float(r["raw"] or 0.0) for r in raw.collect()}
     total = sum(rows.values())
     share = {f: (rows.get(f, 0.0) * 100.0 / total if total > 0 else 100.0 / len(features)) for f in features}
     order = sorted(features, key=lambda f: (-share[f], f))

@@ -41,9 +41,10 @@ def station_points(stations: DataFrame) -> DataFrame:
 
 
 def _cells(lat: Column, lon: Column, lat_step: float, lon_step: float):
+    """Row and column of a point's grid cell. The pole is in the last row; 180 degrees east is column 0, as west."""
     return (
-        F.floor((lat + F.lit(90.0)) / F.lit(lat_step)).cast("long"),
-        F.floor((lon + F.lit(180.0)) / F.lit(lon_step)).cast("long"),
+        F.least(F.floor((lat + F.lit(90.0)) / F.lit(lat_step)), F.lit(round(180.0 / lat_step) - 1)).cast("long"),
+        F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(lon_step)), F.lit(round(360.0 / lon_step))).cast("long"),
     )
 
 
@@ -151,21 +152,22 @@ def nearest_station_for_listings(located: DataFrame, stations: DataFrame) -> Dat
     )
 
 
+def with_station(rows: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Put each listing's nearest station in place of the scraped one; defaults for line and type without one."""
+    n = nearest.select("source", "external_id", "station_name", "line_name", F.col("transport_type").alias("_type"), "distance_m", F.lit(True).alias("_matched"))
+    matched = F.col("_matched").isNotNull()
+    return rows.join(n, ["source", "external_id"], "left").withColumns({
+        "metro": F.when(matched, F.col("station_name")).otherwise(F.col("metro")),
+        "metro_line": F.when(matched, F.col("line_name")).otherwise(F.lit("unknown")),
+        "transport_type": F.when(matched, F.col("_type")).otherwise(F.lit("metro")),
+        "metro_distance_m": F.when(matched, F.col("distance_m")).otherwise(F.col("metro_distance_m")),
+    }).drop("station_name", "line_name", "_type", "distance_m", "_matched")
+
+
 def enrich_listings(scanned: DataFrame, nearest: DataFrame) -> DataFrame:
     """Computed station and metres beat scraped ones; defaults for line and type."""
-    n = nearest.withColumn("_matched", F.lit(True))
-    j = scanned.join(n, ["source", "external_id"], "left")
-    matched = F.col("_matched").isNotNull()
-    return j.select(
-        "source",
-        "external_id",
-        "monthly_rent",
-        "latitude",
-        "longitude",
-        F.when(matched, F.col("station_name")).otherwise(F.col("metro")).alias("metro"),
-        F.when(matched, F.col("line_name")).otherwise(F.lit("unknown")).alias("metro_line"),
-        F.when(matched, F.col("transport_type")).otherwise(F.lit("metro")).alias("transport_type"),
-        F.when(matched, F.col("distance_m")).otherwise(F.col("metro_distance_m")).alias("metro_distance_m"),
+    return with_station(scanned, nearest).select(
+        "source", "external_id", "monthly_rent", "latitude", "longitude", "metro", "metro_line", "transport_type", "metro_distance_m"
     )
 
 

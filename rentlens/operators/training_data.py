@@ -46,6 +46,12 @@ def eligible_listings(scanned: DataFrame, as_of: datetime = DEFAULT_AS_OF, max_a
     return scanned.filter(cond)
 
 
+def with_location_features(listings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Listings with their nearest station and centre distance, where they have a location."""
+    located = listings.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return spatial.with_center_distance(spatial.with_station(listings, spatial.nearest_station_for_listings(located, stations)))
+
+
 def training_set(
     scanned: DataFrame,
     stations: DataFrame,
@@ -60,12 +66,7 @@ def training_set(
     (Spark plans this as a top-k, not a full sort).
     """
     eligible = eligible_listings(scanned, as_of, max_age_days)
-    nearest = spatial.nearest_station_for_listings(eligible, stations)
-    enriched = spatial.enrich_listings(eligible, nearest).select(
-        "source", "external_id", "metro", "metro_line", "transport_type", "metro_distance_m"
-    )
-    rows = eligible.drop("metro", "metro_distance_m").join(enriched, ["source", "external_id"], "left")
-    rows = spatial.with_center_distance(rows).select(*TRAINING_COLUMNS)
+    rows = with_location_features(eligible, stations).select(*TRAINING_COLUMNS)
     if limit and limit > 0:
         return order_newest_first(rows).limit(limit)
     return order_newest_first(rows) if ordered else rows

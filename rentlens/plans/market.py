@@ -91,6 +91,24 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.series_summary(m.hourly_volume(snapshots(spark, data_dir)))
 
 
+def rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.rent_trend(snapshots(spark, data_dir), read_table(spark, data_dir, "listings"))
+
+
+RENT_TREND_SQL = """
+WITH rooms AS (SELECT DISTINCT source, external_id, rooms FROM listings),
+months AS (
+  SELECT date_trunc('month', collected_at) AS m, rooms, count(*) AS snapshots,
+         CAST(round_even(quantile_cont(monthly_rent, 0.5), 0) AS BIGINT) AS median_rent
+  FROM price_snapshots LEFT JOIN rooms USING (source, external_id)
+  GROUP BY ALL
+)
+SELECT strftime(a.m, '%Y-%m') AS month, a.rooms, a.snapshots, a.median_rent,
+       b.median_rent AS previous_median, a.median_rent - b.median_rent AS change_rub,
+       100.0 * (a.median_rent - b.median_rent) / nullif(b.median_rent, 0) AS change_pct
+FROM months a LEFT JOIN months b ON b.m = a.m - INTERVAL 1 MONTH AND b.rooms IS NOT DISTINCT FROM a.rooms
+"""
+
 TOTAL_SNAPSHOTS_SQL = "SELECT count(*) AS total_snapshots FROM price_snapshots"
 
 UNIQUE_LISTINGS_SQL = (

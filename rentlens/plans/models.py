@@ -10,22 +10,25 @@ promoted run with the greatest version.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import __version__
-from rentlens.config import FEATURES, MIN_IMPROVEMENT_RATIO, TrainingParams
+from rentlens.config import FEATURES, MAX_AGE_DAYS, MIN_IMPROVEMENT_RATIO, RENT_ROUNDING_STEP, TrainingParams
 from rentlens.operators import features as feat
 from rentlens.operators import modeling as mdl
 from rentlens.operators import training_data as td
-from rentlens.plans.training_data import training_rows
+from rentlens.plans.training_data import scanned, stations, training_rows
 from rentlens.session import new_run_dir, read_table, table_path, workspace
 from rentlens.sources.tables import input_key, read_if_present
 
+log = logging.getLogger(__name__)
+
 
 def model_store(spark: SparkSession) -> str:
     return f"{workspace(spark)}/models"
@@ -152,7 +155,7 @@ def current_champion_of(runs: DataFrame) -> DataFrame:
     candidates = runs.filter(F.col("promoted") & F.col("version").isNotNull())
     return (
         candidates.select(
-            "run_id", "version", "finished_at", "model_path", mae.alias("mae"), "features"
+            "run_id", "version", "finished_at", "model_path", mae.alias("mae"), "features", "metrics"
         )
         .orderBy(F.desc("version"), F.desc("finished_at"), F.desc("run_id"))
         .limit(1)
@@ -160,7 +163,7 @@ def current_champion_of(runs: DataFrame) -> DataFrame:
 
 
 def current_champion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_champion_of(read_table(spark, data_dir, "model_runs"))
+    return current_champion_of(read_table(spark, data_dir, "model_runs")).drop("metrics")
 
 
 class ModelRegistry:
@@ -270,6 +273,66 @@ def decide(champion_mae: float | None, challenger_mae: float, force: bool,
     return "REJECTED", f"Challenger did not beat the threshold: {champion_mae:.2f} vs {challenger_mae:.2f}.", ratio
 
 
+def _champion_metrics(registry: ModelRegistry, run, test: DataFrame):
+    """The champion's metrics on the test rows, or None if its model cannot be loaded, aligned or scored."""
+    if run is None or not registry.owns(run):
+        return None
+    try:
+        keys = ("source", "external_id", "label")
+        aligned = feat.align_features(test, list(run["features"] or []), keys, ("key_source", "key_id", "label"))
+        return mdl.regression_metrics(registry.load(run).transform(aligned)).first()
+    except Exception as err:  # whatever is wrong with an old model must not stop the new one
+        log.warning("the model of champion %s cannot be used: %s", run["version"], err)
+        return None
+
+
+def retrain(
+    spark: SparkSession, data_dir: str, force: bool = False, params: TrainingParams = TrainingParams(),
+    registry: ModelRegistry | None = None, min_improvement: float = MIN_IMPROVEMENT_RATIO, explain: bool = False, **window,
+) -> dict:
+    """Train a challenger, compare it with the champion, record the run; returns its full record.
+
+    ``window`` is that of ``training_rows``. With ``explain`` the record has the
+    challenger's feature importances, highest first.
+    """
+    registry = registry or registry_of(spark, data_dir)
+    listings = read_table(spark, data_dir, "listings")
+    if window.get("known_then"):
+        listings = listings.filter(F.col("first_seen_at") < F.lit(window["as_of"]))
+    ready = td.training_readiness(listings).first()
+    if not ready["ready"]:
+        raise RuntimeError(f"not enough usable listings to retrain: {ready['valid_samples']}")
+
+    training = training_rows(spark, data_dir, **window).persist()
+    matrix = mdl.with_split(feat.feature_matrix(training)).persist()
+    rows = {"raw_rows": training.count(), "clean_rows": matrix.count()}
+    counts = {r["split"]: r["count"] for r in matrix.groupBy("split").count().collect()}
+    rows |= {f"{split}_rows": counts.get(split, 0) for split in ("train", "validation", "test")}
+    training.unpersist()
+
+    champion = registry.champion()
+    expected = next((int(m["value"]) for m in (champion["metrics"] or []) if m["name"] == "rounds"), None) if champion else None
+    challenger = mdl.fit_rent_model(matrix, params, expected)
+    test = matrix.filter(F.col("split") == "test")
+    scored = challenger.transform(test)
+    own = mdl.regression_metrics(scored).first()
+    baseline = mdl.median_baseline(matrix, scored).first()["baseline_mae"]
+    theirs = _champion_metrics(registry, champion, test)
+    theirs = {f"champion_{k}": theirs[k] if theirs else None for k in ("mae", "mape", "r2")}
+    important = mdl.feature_importance(challenger, test).orderBy("rank").collect() if explain else []
+    matrix.unpersist()
+
+    decision, reason, ratio = decide(theirs["champion_mae"], own["mae"], force, min_improvement)
+    figures = {"mae": own["mae"], "mape": own["mape"], "r2": own["r2"], "baseline_mae": baseline, **theirs, "improvement_ratio": ratio}
+    importances = [(r["feature"], r["importance"]) for r in important]
+    metrics = {**figures, **rows, "rounds": challenger.rounds, **{f"importance_{f}": v for f, v in importances}}
+    run_id, version = registry.record(challenger, decision == "ACCEPTED", reason, params, metrics)
+    return {
+        "run_id": run_id, "champion_version": champion["version"] if champion else None, "decision": decision,
+        "reason": reason, "version": version, "importances": importances, **rows, **figures,
+    }
+
+
 def retrain_and_promote(
     spark: SparkSession,
     data_dir: str,
@@ -281,38 +344,108 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Nightly retraining: gate, train a challenger, compare with the champion, promote or not.
 
-    ``window`` (``as_of``, ``max_age_days``) says which listings to train on. A champion
-    whose model the registry does not have cannot be compared, and is replaced.
+    ``window`` (``as_of``, ``max_age_days``, ``limit``) says which listings to train on. A
+    champion whose model cannot be loaded or used is no match, and is replaced.
     """
-    registry = registry or registry_of(spark, data_dir)
-    ready = td.training_readiness(read_table(spark, data_dir, "listings")).first()
-    if not ready["ready"]:
-        raise RuntimeError(f"not enough usable listings to retrain: {ready['valid_samples']}")
-    challenger, _ = fit(spark, data_dir, params, **window)
-    test = split_matrix(spark, data_dir, **window).filter(F.col("split") == "test").persist()
-    own = mdl.regression_metrics(challenger.transform(test)).first()
+    run = retrain(spark, data_dir, force, params, registry, min_improvement, **window)
+    schema = (
+        "run_id string, decision string, reason string, mae double, champion_mae double, "
+        "improvement_ratio double, version int"
+    )
+    return _as_rows(spark, [run], schema).withColumnRenamed("mae", "challenger_mae")
 
-    theirs = None
-    row = registry.champion()
-    if row is not None and registry.owns(row):
-        aligned = feat.align_features(test, list(row["features"] or []))
-        aligned = aligned.join(test.select("source", "external_id", "label"), ["source", "external_id"])
-        theirs = mdl.regression_metrics(registry.load(row).transform(aligned)).first()
-    test.unpersist()
-
-    champion_mae = theirs["mae"] if theirs else None
-    decision, reason, ratio = decide(champion_mae, own["mae"], force, min_improvement)
-    metrics = {**own.asDict(), "improvement_ratio": ratio}
-    if theirs:
-        metrics |= {f"champion_{k}": v for k, v in theirs.asDict().items()}
-    run_id, version = registry.record(challenger, decision == "ACCEPTED", reason, params, metrics)
-    return spark.createDataFrame(
-        [(run_id, decision, reason, own["mae"], champion_mae, ratio if theirs else None, version)],
-        "run_id string, decision string, reason string, challenger_mae double, champion_mae double, "
-        "improvement_ratio double, version int",
+
+def _as_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    names = spark.createDataFrame([], schema).columns
+    return spark.createDataFrame([tuple(r[c] for c in names) for r in records], schema)
+
+
+def successive_retrainings(
+    spark: SparkSession,
+    data_dir: str,
+    dates: tuple[datetime, ...] = (datetime(2024, 3, 25), datetime(2024, 4, 1)),
+    max_age_days: int = MAX_AGE_DAYS,
+    limit: int = 0,
+    min_improvement: float = MIN_IMPROVEMENT_RATIO,
+    force: bool = False,
+    params: TrainingParams = TrainingParams(),
+    registry: ModelRegistry | None = None,
+) -> DataFrame:
+    """Retrain as on each date in turn, with the listings known then, against the champion left by the run before."""
+    registry = registry or registry_of(spark, data_dir)
+    records = []
+    for date in dates:
+        window = {"as_of": date, "max_age_days": max_age_days, "limit": limit, "known_then": True}
+        records.append({"as_of": date, **retrain(spark, data_dir, force, params, registry, min_improvement, explain=True, **window)})
+    return _as_rows(spark, records, (
+        "as_of timestamp, run_id string, raw_rows bigint, clean_rows bigint, train_rows bigint, validation_rows bigint, "
+        "test_rows bigint, champion_version int, mae double, mape double, r2 double, baseline_mae double, champion_mae double, "
+        "champion_mape double, champion_r2 double, improvement_ratio double, decision string, reason string, version int, "
+        "importances array<struct<feature:string,importance:double>>"
+    ))
+
+
+def listing_valuations(spark: SparkSession, data_dir: str, params: TrainingParams = TrainingParams(), folds: int = 2) -> DataFrame:
+    """Every listing's asking rent beside the rent that the model expects for it.
+
+    A listing's own rent must not speak for itself. Listings are dealt into folds, and each
+    fold is valued by a model that saw none of it, neither in fitting nor in early stopping.
+    """
+    keys = ["source", "external_id"]
+    matrix = split_matrix(spark, data_dir).withColumn("_fold", mdl.fold_of(folds)).persist()
+    # Test rows would be left out of every fit; here the folds are held out instead.
+    matrix = matrix.withColumn("split", F.when(F.col("split") == "validation", "validation").otherwise("train"))
+    listings = td.with_location_features(scanned(spark, data_dir), stations(spark, data_dir))
+    rows = listings.select(*keys, "monthly_rent", mdl.fold_of(folds).alias("_fold"), *feat.feature_columns(listings)).persist()
+    valued = None
+    for fold in range(folds):
+        model = mdl.fit_rent_model(matrix.filter(F.col("_fold") != fold), params)
+        part = model.transform(rows.filter(F.col("_fold") == fold)).select(*keys, "monthly_rent", mdl.PREDICTION)
+        valued = part if valued is None else valued.unionByName(part)
+    step = float(RENT_ROUNDING_STEP)
+    fair = (F.bround(F.col(mdl.PREDICTION) / step, 0) * step).cast("long")
+    gap = F.when(F.col("monthly_rent") > 0, F.col("monthly_rent") - F.col("fair_rent_rub"))
+    return valued.withColumn("fair_rent_rub", fair).select(
+        *keys, "monthly_rent", "fair_rent_rub", gap.alias("gap_rub"),
+        F.when(F.col("fair_rent_rub") != 0, F.lit(100.0) * gap / F.col("fair_rent_rub")).alias("gap_pct"),
     )
 
 
+def tune_rent_model(
+    spark: SparkSession, data_dir: str, settings: tuple[tuple[int, float, int], ...] = ((2500, 0.04, 7), (3000, 0.03, 7)),
+    params: TrainingParams = TrainingParams(), registry: ModelRegistry | None = None,
+) -> DataFrame:
+    """Train under several (rounds at most, learning rate, depth), and keep the model with the least validation error.
+
+    The test rows take no part in the choice. Every setting is recorded as a run of its own,
+    none of them promoted.
+    """
+    registry = registry or registry_of(spark, data_dir)
+    matrix = split_matrix(spark, data_dir).persist()
+    records, models = [], []
+    for number, (max_rounds, rate, depth) in enumerate(settings, 1):
+        own = replace(params, max_rounds=max_rounds, learning_rate=rate, depth=depth)
+        model = mdl.fit_rent_model(matrix, own)
+        metrics = mdl.regression_metrics(model.transform(matrix.filter(F.col("split") == "test"))).first()
+        validation = model.transform(matrix.filter(F.col("split") == "validation"))
+        error = validation.agg(F.avg(F.abs(F.col(mdl.LABEL) - F.col(mdl.PREDICTION)))).first()[0]
+        records.append({
+            "setting": number, "max_rounds": max_rounds, "learning_rate": rate, "depth": depth, "rounds_used": model.rounds,
+            "validation_mae": error, "mae": metrics["mae"], "mape": metrics["mape"], "r2": metrics["r2"],
+        })
+        models.append((model, own))
+    matrix.unpersist()
+    best = min(range(len(records)), key=lambda k: (records[k]["validation_mae"], k))
+    for number, (record, (model, own)) in enumerate(zip(records, models)):
+        record["chosen"] = number == best
+        figures = {k: record[k] for k in ("validation_mae", "mae", "mape", "r2")} | {"rounds": model.rounds}
+        registry.record(model, False, f"Setting {number + 1} of {len(records)}{', chosen' if number == best else ''}.", own, figures)
+    return _as_rows(spark, records, (
+        "setting int, max_rounds int, learning_rate double, depth int, rounds_used int, validation_mae double, "
+        "mae double, mape double, r2 double, chosen boolean"
+    ))
+
+
 CURRENT_CHAMPION_SQL = """
 SELECT run_id, version, finished_at, model_path,
        list_filter(metrics, lambda m: m.name = 'mae')[1].value AS mae,

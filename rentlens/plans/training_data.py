@@ -24,15 +24,19 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_rows(
-    spark: SparkSession, data_dir: str, as_of: datetime = td.DEFAULT_AS_OF, max_age_days: int = MAX_AGE_DAYS
+    spark: SparkSession, data_dir: str, as_of: datetime = td.DEFAULT_AS_OF, max_age_days: int = MAX_AGE_DAYS,
+    limit: int = 0, known_then: bool = False,
 ) -> DataFrame:
     """The training set, computed from the tables as they are now.
 
-    Fails when no listing qualifies.
+    ``limit`` keeps that many of the newest rows, and ``known_then`` leaves out listings
+    that first appeared at ``as_of`` or later. Fails when no listing qualifies.
     """
     listings = scanned(spark, data_dir)
+    if known_then:
+        listings = listings.filter(F.col("first_seen_at") < F.lit(as_of))
     td.require_rows(td.eligible_listings(listings, as_of, max_age_days), "training set")
-    return td.training_set(listings, stations(spark, data_dir), as_of, max_age_days, ordered=False)
+    return td.training_set(listings, stations(spark, data_dir), as_of, max_age_days, limit, ordered=False)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

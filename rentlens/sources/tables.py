@@ -56,22 +56,33 @@ class VersionedTable:
         touches the files that a reader, or ``df`` itself, is reading.
         """
         version = version or time_version()
-        path = f"{self.root}/{self.name}/version={version}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        path = self.save(df, f"{self.root}/{self.name}/version={version}/{uuid.uuid4().hex}")
         row = [(self.name, version, path, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self.commits_path
         )
         return path
 
-    def current(self) -> tuple[str, str] | None:
-        """The greatest committed version and its path (the latest attempt's), or None."""
+    def save(self, df: DataFrame, path: str) -> str:
+        """Write the files of a version; returns the path to open them by."""
+        df.write.parquet(path)
+        return path
+
+    def open(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def latest(self) -> list[tuple[str, str, datetime]]:
+        """(version, path, time of commit) of the latest attempt at each version, in order of version."""
         log = read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path))
         if log is None:
-            return None
-        own = log.filter(F.col("table") == self.name)
-        row = own.orderBy(F.desc("version"), F.desc("committed_at")).select("version", "path").first()
-        return (row["version"], row["path"]) if row else None
+            return []
+        own = log.filter(F.col("table") == self.name).groupBy("version").agg(F.max(F.struct("committed_at", "path")).alias("c"))
+        return [(r["version"], r["c"]["path"], r["c"]["committed_at"]) for r in own.orderBy("version").collect()]
+
+    def current(self) -> tuple[str, str] | None:
+        """The greatest committed version and its path (the latest attempt's), or None."""
+        found = self.latest()
+        return found[-1][:2] if found else None
 
     def current_version(self) -> str | None:
         found = self.current()
@@ -79,7 +90,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         found = self.current()
-        return self.spark.read.parquet(found[1]) if found else None
+        return self.open(found[1]) if found else None
 
 
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -103,9 +114,13 @@ def append_by_batch(df: DataFrame, root: str, batch_id: int) -> None:
     Rows land in ``month=.../batch_id=...`` folders; writing the same batch
     again replaces exactly the folders it wrote before.
     """
+    append_rows(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), root)
+
+
+def append_rows(df: DataFrame, root: str) -> None:
+    """Append rows that name their ``month`` and ``batch_id``, in place of what these batches wrote before."""
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .sortWithinPartitions("month", "source", "external_id")
+        df.sortWithinPartitions("month", "batch_id", "source", "external_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch_id")

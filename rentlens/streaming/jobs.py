@@ -5,9 +5,9 @@ micro-batch id, overwriting only its own folder. A batch replayed after a
 failure therefore replaces its earlier output instead of adding to it, and the
 checkpoint folder lets a restarted query resume after the last committed
 batch. Monitoring windows run in update mode under a watermark, so state for
-closed windows is dropped; market hours are recomputed from the landed
-history, because snapshots can land months late. Sinks keep the latest
-version of every window.
+closed windows is dropped; market hours stay open, because snapshots can land
+months late, and their state is kept as counts that add up. Sinks keep the
+latest version of every window.
 """
 
 from __future__ import annotations
@@ -90,59 +90,46 @@ def latest_per_key(spark: SparkSession, output: str, keys: list[str]) -> DataFra
 # ---------------------------------------------------------------- market
 
 
-class HourRecomputeSink:
-    """Recomputes every hour a micro-batch touches from the landed history.
+class MarketSink:
+    """Keeps the state of every hourly window and brings the hours of each micro-batch up to date.
 
-    Late rows can trail the newest ones by months, so no watermark could keep
-    them; instead each batch lists the hours it touches and aggregates exactly
-    those hours again over all rows landed so far. No window state is kept
-    between batches, and the result of a batch depends only on what has
-    landed, so a replay rewrites the same rows. When the history is laid out
-    in ``month=YYYY-MM`` folders, only the months a batch touches are read.
+    Late rows can trail the newest ones by months, so no window is ever closed. The state
+    of an hour is how often each rent occurred and which listings were seen; a batch adds
+    its own counts and reads the state of its hours back, never the snapshots. State lies
+    in month folders, and each batch overwrites only its own part of it, so a replayed
+    batch counts once.
     """
 
-    def __init__(self, history, output: str, month_partitioned: bool = False):
-        self.history = history
-        self.output = output
-        self.month_partitioned = month_partitioned
+    def __init__(self, spark: SparkSession, run: StreamRun):
+        self.spark = spark
+        self.state = f"{run.output}_state"
+        self.output = run.output
+
+    def _add(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Store a batch's part of the state; returns the state of all batches up to this one."""
+        path = f"{self.state}/{name}"
+        keyed = rows.withColumns({"month": F.date_format("time", "yyyy-MM"), EPOCH: F.lit(batch_id)})
+        writer = keyed.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", EPOCH).parquet(path)
+        schema = f"{', '.join(f'{c} {t}' for c, t in rows.dtypes)}, month string, {EPOCH} long"
+        return self.spark.read.schema(schema).parquet(path).where(F.col(EPOCH) <= batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(mkt.clock_hour().alias("time")).distinct().persist()
-        bounds = touched.agg(F.min("time").alias("lo"), F.max("time").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if not bounds["n"]:
-            touched.unpersist()
-            return
-        rows = self.history().filter(
-            (F.col("collected_at") >= F.lit(bounds["lo"]))
-            & (F.col("collected_at") < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR"))
-        )
-        if self.month_partitioned:
-            # A batch touches few months (one row per month reaches the driver).
-            months = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM")).distinct().collect()]
-            rows = rows.filter(F.col("month").isin(months))
-        rows = rows.join(touched, mkt.clock_hour() == touched["time"], "left_semi")
-        _write_batch(mkt.hourly_market(rows), self.output, batch_id)
-        touched.unpersist()
+        rents = self._add(mkt.hourly_rents(batch), "rents", batch_id)
+        ids = self._add(mkt.hourly_ids(batch), "listings", batch_id)
+        own = rents.where(F.col(EPOCH) == batch_id)
+        months = [r[0] for r in own.select("month").distinct().collect()]  # a batch touches few months
+        hours = own.select("time").distinct()
+        rents, ids = (x.where(F.col("month").isin(months)).join(hours, "time", "left_semi") for x in (rents, ids))
+        _write_batch(mkt.market_of_hours(rents, ids), self.output, batch_id)
 
 
 def run_stream_market(
-    spark: SparkSession, folder: str, file_glob: str, run: StreamRun, available_now: bool = True,
-    month_partitioned: bool = False,
+    spark: SparkSession, folder: str, file_glob: str, run: StreamRun, available_now: bool = True, files_per_batch: int | None = None,
 ):
-    """Hourly market figures over snapshot files landing in ``folder``.
-
-    With ``month_partitioned`` the folder holds ``month=YYYY-MM`` sub-folders
-    (as the ingest writes them) and each batch reads only its months.
-    """
-    schema = SNAPSHOT_SCHEMA
-    if month_partitioned:
-        schema = T.StructType(list(SNAPSHOT_SCHEMA.fields) + [T.StructField("month", T.StringType())])
-
-    def history() -> DataFrame:
-        return spark.read.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
-
-    stream = table_stream(spark, folder, file_glob, schema)
-    return _run(stream, run, HourRecomputeSink(history, run.output, month_partitioned), "append", available_now)
+    """Hourly market figures over snapshot files landing in ``folder`` or in ``month=YYYY-MM`` folders there."""
+    stream = table_stream(spark, folder, file_glob, SNAPSHOT_SCHEMA, files_per_batch)
+    return _run(stream, run, MarketSink(spark, run), "append", available_now)
 
 
 def stream_market(spark: SparkSession, data_dir: str) -> DataFrame:

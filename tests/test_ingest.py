@@ -18,6 +18,7 @@ CASES = [
     ("upsert_stations", jobs.UPSERT_STATIONS_SQL),
     ("hourly_collection", jobs.HOURLY_COLLECTION_SQL),
     ("collection_summary", jobs.COLLECTION_SUMMARY_SQL),
+    ("replay_collections", jobs.REPLAY_COLLECTIONS_SQL),
 ]
 
 

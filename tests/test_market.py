@@ -21,6 +21,7 @@ CASES = [
     ("series_summary", jobs.SERIES_SUMMARY_SQL, False),
     ("price_changes", jobs.PRICE_CHANGES_SQL, False),
     ("listing_lifetimes", jobs.LISTING_LIFETIMES_SQL, False),
+    ("rent_trend", jobs.RENT_TREND_SQL, False),
 ]
 
 
@@ -115,3 +116,16 @@ def test_overview_and_hours_of_odd_rows(spark):
     assert tuple(m.hourly_market(rows).first()) == (None, 3, 1, 15, 20, 25)
     assert tuple(m.market_overview(rows.limit(0)).first()) == (0, 0, None, None)
     assert m.hourly_market(rows.limit(0)).isEmpty()
+
+
+def test_rent_trend_does_not_bridge_a_missing_month(spark):
+    snaps = spark.createDataFrame(
+        [("a", "1", 100, "2023-12-31 23:59:59"), ("a", "1", 130, "2024-01-01 00:00:00"), ("a", "1", 170, "2024-03-01 10:00:00"), ("b", "1", 9, "2024-01-05 10:00:00")],
+        "source string, external_id string, monthly_rent long, t string",
+    ).withColumn("collected_at", F.to_timestamp("t"))
+    listings = spark.createDataFrame([("a", "1", 2)], "source string, external_id string, rooms int")
+    got = sorted(map(tuple, m.rent_trend(snaps, listings).collect()), key=str)
+    assert got == [
+        ("2023-12", 2, 1, 100, None, None, None), ("2024-01", 2, 1, 130, 100, 30, 30.0),
+        ("2024-01", None, 1, 9, None, None, None), ("2024-03", 2, 1, 170, None, None, None),
+    ]

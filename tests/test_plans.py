@@ -36,7 +36,9 @@ def test_eligibility_filter_reaches_the_scan(spark, sf_small):
 
 def test_market_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(market.market_overview(spark, sf_small))
-    assert "ReadSchema: struct<external_id:string,monthly_rent:bigint>" in plan
+    # Rents and listings are counted apart, each from a scan of its own column.
+    assert "ReadSchema: struct<monthly_rent:bigint>" in plan and "ReadSchema: struct<external_id:string>" in plan
+    assert plan.count("ReadSchema") == 2
 
 
 def test_station_grid_join_is_broadcast_equi_join(spark, sf_small):

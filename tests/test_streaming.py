@@ -63,11 +63,24 @@ def test_market_stream_equals_batch(spark, sf_mid):
     work = tempfile.mkdtemp(prefix="rentlens-stream-")
     _land(snaps, f"{work}/landing", 3)
     run = streams.StreamRun(f"{work}/ckpt", f"{work}/out")
-    streams.run_stream_market(spark, f"{work}/landing", "*.parquet", run)
+    streams.run_stream_market(spark, f"{work}/landing", "*.parquet", run, files_per_batch=1)
     got = streams.latest_per_key(spark, run.output, ["time"])
     assert_same(got, sf_mid, market_jobs.HOURLY_MARKET_SQL)
 
 
+def test_market_state_counts_a_replayed_batch_once_and_needs_no_history(spark, tmp_path):
+    def rows(*found):
+        table = spark.createDataFrame([("a", i, r, t) for i, r, t in found], "source string, external_id string, monthly_rent long, t string")
+        return table.select("source", "external_id", "monthly_rent", F.to_timestamp("t").alias("collected_at"))
+
+    sink = streams.MarketSink(spark, run := streams.StreamRun(f"{tmp_path}/ckpt", f"{tmp_path}/out"))
+    first, second = rows(("1", 100, "2024-01-01 10:05:00"), ("2", 300, "2024-01-01 10:06:00")), rows(("1", 500, "2024-01-01 10:07:00"))
+    for batch, number in ((first, 0), (second, 1), (second, 1)):
+        sink(batch, number)
+    got = streams.latest_per_key(spark, run.output, ["time"]).drop("time").collect()
+    assert [tuple(r) for r in got] == [(3, 2, 200, 300, 400)]
+
+
 def test_monitoring_stream_equals_batch_windows(spark, sf_mid):
     calls = spark.read.parquet(f"{sf_mid}/call_log.parquet")
     work = tempfile.mkdtemp(prefix="rentlens-stream-")
@@ -124,7 +137,7 @@ def test_market_stream_over_month_folders(spark, sf_mid):
         chunk.withColumn("month", F.date_format("collected_at", "yyyy-MM")).write.mode("append").partitionBy(
             "month").parquet(landing)
     run = streams.StreamRun(f"{work}/ckpt", f"{work}/out")
-    streams.run_stream_market(spark, landing, "*.parquet", run, month_partitioned=True)
+    streams.run_stream_market(spark, landing, "*.parquet", run)
     got = streams.latest_per_key(spark, run.output, ["time"])
     assert_same(got, sf_mid, market_jobs.HOURLY_MARKET_SQL)
 
