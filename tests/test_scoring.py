@@ -1,6 +1,10 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.config import CATEGORICAL_FEATURES, FEATURES, TrainingParams
+from rentlens.operators import drift
 from rentlens.operators import scoring as sc
 from rentlens.plans import models as model_jobs
 from rentlens.plans import scoring as jobs
@@ -91,3 +95,47 @@ def test_request_files_parse(spark):
     assert [(r.file_name, r.position, r.rooms, r.area, r.metro) for r in items] == [
         ("a.json", 0, 2, 50.0, "Белорусская"), ("b.json", 0, 1, None, None), ("b.json", 1, None, 70.5, None)
     ]
+
+
+def test_drift_by_hand(spark):
+    def rows(areas, lines):
+        texts = {"metro": "x", "transport_type": "metro"}
+        base = {f: texts.get(f, "?") if f in CATEGORICAL_FEATURES else 1.0 for f in FEATURES}
+        return spark.createDataFrame([{**base, "area": a, "metro_line": m} for a, m in zip(areas, lines)])
+
+    train = rows([float(k) for k in range(1, 12)], ["a"] * 11)  # cuts at 2, 3, .. 10
+    assert all(r["psi"] == 0 for r in drift.feature_drift(train, train).collect())
+    got = {r["feature"]: r for r in drift.feature_drift(train, rows([2.0, 50.0], ["a", "b"])).collect()}
+    assert set(got) == set(FEATURES) and got["rooms"]["psi"] == 0
+
+    def term(p, q):
+        p, q = max(p, 1e-4), max(q, 1e-4)
+        return (q - p) * math.log(q / p)
+
+    # 1 and 2 share the lowest bin; 2 falls in it, 50 in the highest one.
+    assert got["area"]["psi"] == pytest.approx(term(2 / 11, 0.5) + term(1 / 11, 0.5) + 8 * term(1 / 11, 0))
+    assert (got["area"]["train_mean"], got["area"]["traffic_mean"]) == (6.0, 26.0)
+    assert got["metro_line"]["psi"] == pytest.approx(term(1, 0.5) + term(0, 0.5))
+    assert got["metro_line"]["train_mean"] is None
+
+
+def test_calls_are_logged_whether_scored_or_not(spark, sf_mid, tmp_path):
+    quick = TrainingParams(max_rounds=3, patience=3)
+    accepted = sc.call_outcomes(jobs.calls(spark, sf_mid)).where("accepted")
+    good = jobs.log_scoring_calls(spark, sf_mid, quick, root=f"{tmp_path}/good")
+    assert good.count() == jobs.calls(spark, sf_mid).count()
+    assert {r["http_status"] for r in good.select("http_status").distinct().collect()} == {200, 422}
+    assert good.where("http_status = 200 and (latency_s is null or latency_s <= 0) or http_status = 422 and (latency_s is not null or logged_rows <> 0)").isEmpty()
+    assert good.agg(F.sum("logged_rows")).first()[0] == spark.read.parquet(f"{tmp_path}/good/prediction_log").where("status = 'success'").count()
+
+    class Broken(model_jobs.ModelRegistry):
+        def owns(self, run):
+            raise OSError("the registry is gone")
+
+    registry = Broken(spark, spark.read.parquet(f"{sf_mid}/model_runs.parquet"), f"{tmp_path}/registry")
+    bad = jobs.log_scoring_calls(spark, sf_mid, quick, registry, root=f"{tmp_path}/bad")
+    assert bad.where("http_status = 500 and logged_rows = 1 and latency_s is null").count() == accepted.count()
+    errors = spark.read.parquet(f"{tmp_path}/bad/prediction_log")
+    assert errors.count() == accepted.count()
+    assert errors.where("status <> 'error' or model_version <> 'error' or predicted_rent_rub is not null").isEmpty()
+    assert errors.where("rooms = 'batch'").count() == bad.where("http_status = 500 and handler = '/predict/batch'").count()

@@ -100,3 +100,32 @@ def test_station_rent_index_matches_sql_over_nearest(spark, sf_mid):
     assert len(g) == len(e)
     for a, b in zip(g, e):
         assert a[:5] == b[:5] and abs(a[5] - b[5]) < 0.011
+
+
+def test_points_on_the_date_line_and_at_the_poles_have_a_station(spark):
+    from rentlens.operators import spatial
+
+    where = "struct<lon:double,lat:double>"
+    stations = spark.createDataFrame(
+        [("1", "far", "l", "metro", (37.6, 55.7)), ("2", "west", "l", "metro", (-179.9, 10.0)), ("3", "south", "l", "metro", (0.0, -80.0))],
+        f"id string, name string, line_name string, transport_type string, location {where}",
+    )
+    points = [("a", 10.0, 180.0), ("b", 10.0, -180.0), ("c", 10.0, 179.9), ("d", 90.0, 180.0), ("e", -90.0, -180.0)]
+    for metric in ("ellipsoid", "sphere"):
+        found = spatial.nearest_station(spark.createDataFrame(points, "k string, latitude double, longitude double"), stations, ["k"], metric)
+        assert {r["k"]: r["station_name"] for r in found.collect()} == {"a": "west", "b": "west", "c": "west", "d": "far", "e": "south"}
+
+
+def test_enriched_listings_by_hand(spark):
+    from rentlens.operators import spatial
+
+    listings = spark.createDataFrame(
+        [("s", "1", 5, 1.0, 2.0, "scraped", 70), ("s", "2", 6, None, None, "scraped", 80), ("s", "3", 7, None, None, None, None)],
+        "source string, external_id string, monthly_rent long, latitude double, longitude double, metro string, metro_distance_m int",
+    )
+    nearest = spark.createDataFrame(
+        [("s", "1", "9", "near", "line", "mcd", 12)],
+        "source string, external_id string, station_id string, station_name string, line_name string, transport_type string, distance_m int",
+    )
+    got = [tuple(r)[5:] for r in spatial.enrich_listings(listings, nearest).orderBy("external_id").collect()]
+    assert got == [("near", "line", "mcd", 12), ("scraped", "unknown", "metro", 80), (None, "unknown", "metro", None)]
