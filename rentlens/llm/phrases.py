@@ -27,6 +27,7 @@ SAMPLE = 16 << 20  # bytes of text that show which first words are frequent
 MOST_SPLIT = 20_000  # phrases of one length whose suffixes are spread over groups, at most
 _SLICE = 1 << 20
 _RUNS = 1 << 19
+_CUT = 1 << 14
 _SALTS = 64
 
 # Lower-cases A-Z; a tab becomes a space, and every mark that ends a piece a line end.
@@ -40,8 +41,14 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The strings data[start:end]."""
     offsets = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(ends - starts, out=offsets[1:])
-    at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+    out = np.empty(offsets[-1], np.uint8)
+    for at in range(0, len(starts), _CUT):  # the places of all bytes at once would take many times the strings' memory
+        own, first = slice(at, at + _CUT), offsets[at]
+        lengths = ends[own] - starts[own]
+        places = np.repeat(starts[own] - (offsets[:-1][own] - first), lengths)
+        places += np.arange(len(places))
+        out[first : first + len(places)] = data[places]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(out))
 
 
 def _suffixes(texts: pa.Array, longest: int, split: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -70,9 +77,9 @@ def _suffixes(texts: pa.Array, longest: int, split: np.ndarray) -> Iterator[tupl
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
-        for part in slices(batch.sort_by("lang"), "text", _SLICE):
-            for lang in pc.unique(part["lang"]).to_pylist():
-                yield lang, part.filter(pc.equal(part["lang"], lang))["text"]
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            for part in slices(batch.filter(pc.equal(batch["lang"], lang)), "text", _SLICE):
+                yield lang, part["text"]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
