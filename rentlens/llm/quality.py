@@ -26,6 +26,7 @@ EDGES = (0.001, 0.003, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.5, 0.8)
 CELLS = 1 << 14  # words are counted by a hash of this range
 CERTAIN = 4.0  # standard errors by which a word's log-likelihood ratio must differ from 0 to count
 TELLING = math.log(10)  # and its least size; long texts hold many words that are only a little telling
+LABELLED = 100_000  # documents that a model learns from, about; more labels are thinned by a hash of doc_id
 SHRINK = 20.0  # documents that the level above counts as
 
 _KIND = np.zeros(256, np.int64)  # 1 symbol, 2 digit, 3 capital letter
@@ -47,7 +48,7 @@ def text_marks(docs: DataFrame, telling: list[int] | None = None) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 words = split_words(part["text"])
                 lower = split_words(part["text"], lower=True)
                 cells = (lower.hashes() % np.uint64(CELLS)).astype(np.int64)
@@ -102,13 +103,16 @@ def _telling_words(seen: dict[bool, dict[int, int]], total: dict[bool, int]) ->
     return out, absent
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, site: str = "source", label: str = "quality") -> QualityModel:
-    """Count the classes of each mark, and the words, among good and bad documents, over all labels.
+def learn_quality(docs: DataFrame, labels: DataFrame, site: str = "source", label: str = "quality", most: int = LABELLED) -> QualityModel:
+    """Count the classes of each mark, and the words, among good and bad documents, over about most labelled ones.
 
     labels has doc_id and the column that label names, 1 for good; rows with a null are left out. Without
     labels of both kinds the evidence is 0 and the rate what the labels say, or 1/2.
     """
     known = labels.select(F.col("doc_id").cast("long"), (F.col(label) > 0).alias("good")).dropna()
+    share = min(1.0, most / max(known.count(), 1))
+    known = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+    docs = docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
     # Words go as one more mark, with their cells as its classes.
     marks = F.transform("marks", lambda x, i: F.struct(i.alias("mark"), x.alias("class")))
     words = F.transform("words", lambda x: F.struct(F.lit(len(MARKS)).alias("mark"), x.alias("class")))
