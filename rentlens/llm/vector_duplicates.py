@@ -1,10 +1,12 @@
 """Find near-duplicate vectors with an inverted multi-index.
 
 Each half of the unit vectors has a codebook of its own, and a pair of codes is a cell
-of a grid. A vector lives in the cell of its nearest codes. Its duplicates lie in that
-cell or close by, so it visits the cells in order of their distance, until those left
-hold a duplicate with no more than a tiny chance; there it is compared exactly. Large
-cells are split into blocks. Blocks return counts and one link per vector, not pairs.
+of a grid. A vector lives in the cell of its nearest codes and visits other cells,
+nearest first, by walking the sorted codes of both halves together. The target recall is
+1: of two duplicates in different cells, the one nearer to the border between them
+always visits the other, so the walk ends where no duplicate can be left to find.
+Visitors are compared exactly. Large cells are split into blocks. Blocks return counts
+and one link per vector, not pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from rentlens.llm.storage import stored
 from rentlens.llm.vectors import matrix, usable
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted on, at most
-REACH = 5.0  # standard deviations of a duplicate's offset across a cell's border
 BLOCK = 2048
 
 
@@ -44,6 +45,34 @@ def border_distances(points: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     return nearest, np.where(apart > 0, extra / np.maximum(2 * apart, 1e-12), 0)
 
 
+def nearest_cells(across: np.ndarray, along: np.ndarray, apart: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that each vector visits, as (vector, cell), given its border distances in both halves.
+
+    apart is the largest distance of two duplicates. The distances of both from the borders
+    between them add up to no more than apart where one half differs, so the nearer one is
+    within half of it. Where both halves differ, the four distances add up to no more than
+    apart times the root of 2, and the nearer one has at most half of that in all.
+    """
+    count = across.shape[1]
+    first, second = np.argsort(across, axis=1, kind="stable"), np.argsort(along, axis=1, kind="stable")
+    across, along = np.take_along_axis(across, first, axis=1), np.take_along_axis(along, second, axis=1)
+    along = np.column_stack([along, np.full(len(along), np.inf)])
+    walking, reached = np.arange(len(across)), np.zeros(across.shape, np.int64)  # how far the second half is read, by place in the first
+    vectors, cells = [], []
+    while len(walking):
+        ahead = across[walking] + np.take_along_axis(along[walking], reached[walking], axis=1)
+        one = ahead.argmin(axis=1)
+        near = ahead[np.arange(len(walking)), one]
+        going = near <= apart / np.sqrt(2)
+        walking, one, near = walking[going], one[going], near[going]
+        other = reached[walking, one]
+        reached[walking, one] += 1
+        visited = ((one > 0) & (other > 0)) | (near <= apart / 2)
+        vectors.append(walking[visited])
+        cells.append((first[walking, one] * count + second[walking, other])[visited])
+    return np.concatenate(vectors), np.concatenate(cells)
+
+
 def _labels(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id that each row and column reaches over the links of a block."""
     none = np.iinfo(np.int64).max
@@ -94,7 +123,7 @@ def _linked(classes: DataFrame, size: int, count: int, cosine: float) -> DataFra
     sample = np.array([r[0] for r in classes.select("embedding").sample(share, seed=3).limit(SAMPLE).collect()] or [classes.first()["embedding"]], float)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     books = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
-    reach = REACH * np.sqrt((2 - 2 * cosine) / size)
+    apart = np.sqrt(max(2 - 2 * cosine, 0)) + 1e-6
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,22 +133,31 @@ def _linked(classes: DataFrame, size: int, count: int, cosine: float) -> DataFra
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
                 first, across = border_distances(units[:, :half], books[0])
                 second, along = border_distances(units[:, half:], books[1])
-                off = (across[:, :, None] ** 2 + along[:, None, :] ** 2).reshape(len(units), -1)
-                home = first * codes + second
-                row, cell = np.nonzero(off <= reach**2)
-                own = home[row] == cell
+                # A vector's own codes come first in both orders, also where another border is at no distance.
+                across[np.arange(len(units)), first] = along[np.arange(len(units)), second] = -1e-9
+                row, cell = nearest_cells(across, along, apart)
+                order = np.argsort(row, kind="stable")
+                row, cell = row[order], cell[order]
+                own = first * codes + second
+                home = own[row] == cell
+                ends = np.searchsorted(row, np.arange(len(units) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell, pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), pa.array(own), *[part[c].take(pa.array(row)) for c in ("node", "copies", "embedding")]],
-                    names=["cell", "home", "node", "copies", "embedding"],
+                    [
+                        pa.array(cell), pa.array(own[row]), lists.take(pa.array(np.where(home, row, 0), mask=~home)),
+                        *[part[c].take(pa.array(row)) for c in ("node", "copies", "embedding")],
+                    ],
+                    names=["cell", "own", "visited", "node", "copies", "embedding"],
                 )
 
-    visits = classes.select("node", "copies", "embedding").mapInArrow(visit, "cell long, home boolean, node long, copies long, embedding array<float>")
+    # visited has all cells of a vector, in its own cell only.
+    visits = classes.select("node", "copies", "embedding").mapInArrow(visit, "cell long, own long, visited array<int>, node long, copies long, embedding array<float>")
     visits = stored(visits)
-    sizes = visits.groupBy("cell").agg((F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("homes"), (F.count("*") / BLOCK).cast("int").alias("guests"))
+    sizes = visits.groupBy("cell").agg((F.sum((F.col("cell") == F.col("own")).cast("int")) / BLOCK).cast("int").alias("homes"), (F.count("*") / BLOCK).cast("int").alias("guests"))
     visits = visits.join(F.broadcast(sizes), "cell")  # one row per cell: the square of the codebook's size
     salt = F.xxhash64("node")
-    guests = visits.select("cell", F.explode(F.sequence(F.lit(0), "homes")).alias("home"), F.pmod(salt, F.col("guests") + 1).cast("int").alias("guest"), "node", "copies", "embedding")
-    homes = visits.where("home").select("cell", F.pmod(salt, F.col("homes") + 1).cast("int").alias("home"), F.explode(F.sequence(F.lit(0), "guests")).alias("guest"), "node", "copies", "embedding")
+    guests = visits.select("cell", F.explode(F.sequence(F.lit(0), "homes")).alias("home"), F.pmod(salt, F.col("guests") + 1).cast("int").alias("guest"), "own", "node", "copies", "embedding")
+    homes = visits.where("cell = own").select("cell", F.pmod(salt, F.col("homes") + 1).cast("int").alias("home"), F.explode(F.sequence(F.lit(0), "guests")).alias("guest"), "visited", "node", "copies", "embedding")
     homes = homes.toDF(*homes.columns)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -127,15 +165,20 @@ def _linked(classes: DataFrame, size: int, count: int, cosine: float) -> DataFra
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         units = [matrix(t["embedding"]) for t in (left, right)]
         units = [u / np.linalg.norm(u, axis=1, keepdims=True) for u in units]
-        ids, copies = [t["node"].to_numpy() for t in (left, right)], right["copies"].to_numpy()
+        ids, copies = [[t[c].to_numpy() for t in (left, right)] for c in ("node", "copies")]
         linked = units[0] @ units[1].T >= cosine
         linked &= ids[0][:, None] != ids[1]
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         linked = linked[np.ix_(rows, columns)]
-        counts = linked @ copies[columns]
         a, b = ids[0][rows], ids[1][columns]
         to_a, to_b = _labels(linked, a, b) if len(rows) else (a, b)
-        return pa.table({"a": np.r_[a, b], "b": np.r_[to_a, to_b], "n": np.r_[counts, np.zeros(len(b), np.int64)]})
+        # A visitor counts its links here; the vectors that live here count those whose cell they don't visit themselves.
+        visited = right["visited"].combine_chunks().take(pa.array(columns))
+        returns = np.zeros((len(columns), codes**2), bool)
+        returns[np.repeat(np.arange(len(columns)), visited.value_lengths().to_numpy()), visited.flatten().to_numpy()] = True
+        unseen = linked & ~returns[:, left["own"].to_numpy()[rows]].T
+        counts = np.r_[linked @ copies[1][columns], copies[0][rows] @ unseen]
+        return pa.table({"a": np.r_[a, b], "b": np.r_[to_a, to_b], "n": counts.astype(np.int64)})
 
     keys = ["cell", "home", "guest"]
     return guests.groupBy(keys).cogroup(homes.groupBy(keys)).applyInArrow(compare, "a long, b long, n long")

@@ -38,6 +38,20 @@ def test_near_duplicate_vectors(spark, table):
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_of_vectors_that_vary_in_few_directions(spark):
+    """Duplicates then lie across the borders of cells far more often than evenly spread offsets would."""
+    chance = np.random.default_rng(4)
+    points = (chance.standard_normal((2600, 6)) @ chance.standard_normal((6, 256))).astype(np.float32)
+    units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(points)], "vec_id long, embedding array<float>")
+    group = np.arange(len(points))
+    while (group != (group := np.where(linked, group, len(points)).min(axis=1))).any():
+        pass
+    found = vector_duplicates.near_duplicate_vectors(table).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {k: (linked[k].sum() - 1, group[k]) for k in range(len(points))}
+
+
 def test_nearest_neighbours(spark, table):
     vectors, points = table
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=5).toPandas()
