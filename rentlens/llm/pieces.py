@@ -12,6 +12,7 @@ batch at a time, and a difference stops the job.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 from array import array
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from rentlens.llm.words import slices
 
 _MOST_WORDS = 700_000  # words kept per worker; later ones are encoded again each time
+_LONG_WORD = 200  # letters; longer words are merged one by one
 _NONE = 1 << 40
 _SPACE = "▁"
 _WORD = re.compile(r"\n?[^ \n]+|\n| +[^ \n]*")
@@ -62,6 +64,7 @@ class PieceTokenizer:
                     pairs[symbols[x[:cut]] << 32 | symbols[x[cut:]]] = (order[score], symbols[x])
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merges = np.array([pairs[k][0] << 20 | pairs[k][1] for k in self.pairs.tolist()], np.int64)
+        self.by_pair = pairs
         self._known: dict[str, bytes] = {}
         self.decimal = [str(i) for i in range(library.get_piece_size())]
 
@@ -71,6 +74,33 @@ class PieceTokenizer:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.merges[at], _NONE)
 
+    def merge_long(self, word: str) -> tuple[int, ...]:
+        """Ids of one word, from a heap of pairs; pairs that a merge has changed are passed over."""
+        symbols = self.characters[np.frombuffer(word.replace(" ", _SPACE).encode("utf-32-le"), "<u4")].tolist()
+        size, agenda = len(symbols), []
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < size:
+                pair = symbols[at] << 32 | symbols[after[at]]
+                if pair in self.by_pair:
+                    heapq.heappush(agenda, (self.by_pair[pair][0], at, pair))
+
+        for at in range(size):
+            offer(at)
+        while agenda:
+            _, at, pair = heapq.heappop(agenda)
+            gone = after[at]
+            if symbols[at] < 0 or gone >= size or symbols[at] << 32 | symbols[gone] != pair:
+                continue
+            symbols[at], symbols[gone] = self.by_pair[pair][1], -1
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            offer(at)
+            offer(before[at])
+        return self._to_ids(tuple(x for x in symbols if x >= 0))
+
     def merge(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of each word. All words are merged side by side, one pair each at a time."""
         found: list[tuple[int, ...]] = [()] * len(words)
@@ -127,7 +157,9 @@ class PieceTokenizer:
     def _learn(self, words: list[str]) -> None:
         # The library puts a space before a text: leave out a word's own, or the extra id.
         theirs = self.library.encode([word.removeprefix(" ") for word in words], num_threads=1)
-        for word, ids, other in zip(words, self.merge(words), theirs):
+        short = iter(self.merge([word for word in words if len(word) <= _LONG_WORD]))
+        for word, other in zip(words, theirs):
+            ids = next(short) if len(word) <= _LONG_WORD else self.merge_long(word)
             if ids != tuple(other if word[0] == " " else other[1:]) and word != " ":
                 raise ValueError(f"the library encodes {word!r} differently")
             self._known[word] = array("I", ids).tobytes()

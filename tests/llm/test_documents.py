@@ -154,6 +154,22 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty, secrets.fit_random_model(secrets.labelled_samples(empty))).count() == 0
 
 
+def test_very_long_tokens_and_words(spark):
+    """Made-up blobs without a break: the work must grow with their length, not its square."""
+    chance = random.Random(3)
+    blob = "".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=200_000))
+    lines = "\n".join(f"{'é' * (k % 3)} {blob[40 * k : 40 * k + 40]}" for k in range(3000))
+    table = spark.createDataFrame([(1, blob, "x"), (2, lines, "x")], "doc_id long, text string, hex string")
+    samples = spark.createDataFrame([(blob[k : k + 40], True) for k in range(0, 40_000, 40)] + [("ordinary_identifier", False)] * 500, "token string, random boolean")
+    found = secrets.find_secrets(table, secrets.fit_random_model(samples)).orderBy("doc_id").collect()
+    assert [tuple(x) for x in found[0]["secrets"]] == [(0, 3, len(blob))] and found[0]["hex"] == "x"
+    spans = {(a, b) for a, _, b in found[1]["secrets"]}
+    assert len(spans) > 1000 and spans <= {m.span() for m in re.finditer("[A-Za-z0-9]{20,}", lines)}
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = SentencePieceProcessor(model_file=model).encode(blob)
+    assert pieces.encode_documents(table.where("doc_id = 1"), model).first()["ids"].split(" ")[:-1] == [str(i) for i in ids]
+
+
 def test_licences(spark, empty):
     texts = [
         "Released under the MIT License.\nWords follow.", "All rights reserved. Licensed under the Apache License, Version 2.0.",
@@ -177,6 +193,16 @@ GNU = """
 # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+
+
 @pytest.mark.parametrize(("text", "names"), [
     (GNU.format("General Public License"), ["GPL-3.0"]),
     (GNU.format("Lesser General Public License"), ["LGPL-3.0"]),
@@ -190,6 +216,14 @@ GNU = """
     ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */", ["MPL-2.0"]),
     ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that", ["ISC"]),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("Students are subject to MIT policies.", []),
+    ("Trade is subject to the GPL of the port.", []),
+    ("License: MIT", ["MIT"]),
+    ("This project uses the MIT license.", ["MIT"]),
+    ("Some words before\nLicensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal", ["MIT"]),
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + "\n3. Neither the name of the copyright holder nor the names of its contributors may be used.", ["BSD-3-Clause"]),
 ])
 def test_standard_licence_headers(spark, text, names):
     assert licences.scan_licences(spark.createDataFrame([(text,)], "text string")).first()["licences"] == names
@@ -197,7 +231,7 @@ def test_standard_licence_headers(spark, text, names):
 
 def test_full_licence_texts(spark):
     folder = "/usr/share/common-licenses"
-    full = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD"}
+    full = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
     there = [name for name in full if os.path.exists(f"{folder}/{name}")]
     if not there:
         pytest.skip("this system has no licence texts")
