@@ -34,11 +34,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Rows that share an id but not their text are different documents, and both stay.
+    """
     found = near_duplicates.near_duplicates(docs, size=5, percent=80)
     gone = found.where("not kept").select("doc_id").distinct()
     left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(left.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and other secrets in the texts by a mark."""
     model = secrets.fit_random_model(secrets.labelled_samples(docs))
-    found = secrets.find_secrets(docs, model)
-    return _with_length(found.withColumn("text", secrets.mask_secrets(F.col("text"), F.col("secrets"))), docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # the table's own columns may have any name
+    masked = secrets.mask_secrets(F.col("text"), F.col("secrets"))
+    found = secrets.find_secrets(rows, model).select("row", masked.alias("text"))
+    return _with_length(found.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
