@@ -122,8 +122,11 @@ RULES = {
 # A licence whose sentences are part of another's counts only without that one.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
-# Every known sentence and notice holds one of these, so other texts need not be searched.
-CUES = ("licen", "rights reserved", "free software", "warranty", "redistribution", "copyright notice", "permission ", "public domain", "cc0", "under ", "subject to", "neither the name of", "redistributions", "copy of the")
+# Every known sentence and notice holds one of these in lower case, so other texts and sentences need no closer look.
+CUES = (
+    r"licen|rights[^a-z]+reserved|free[^a-z]+software|warranty|redistributions?[^a-z]|permission|public[^a-z]+domain|cc0|subject[^a-z]+to|neither[^a-z]+the[^a-z]+name"
+    r"|(?:released|distributed|published|provided|available|covered|modify[^a-z]+it)[^a-z]+under|copyright[^a-z]+notice|uses[^a-z]+(?:the|an?)[^a-z]"
+)
 
 
 def sentences(text: Column) -> Column:
@@ -136,13 +139,6 @@ def _any(phrases: list[str]) -> str:
     return "(?:" + "|".join(sorted(phrases, key=len, reverse=True)) + ")"
 
 
-def _has_cue(text: Column) -> Column:
-    found = text.contains(CUES[0])
-    for word in CUES[1:]:
-        found = found | text.contains(word)
-    return found
-
-
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Add licence_sentences and licences, two arrays of names, to the documents.
 
@@ -163,13 +159,15 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         named = [F.try_element_at(by_name, F.regexp_extract(sentence, notice, k)) for k in (1, 2)]
         return F.array_compact(F.array(F.try_element_at(by_opening, F.regexp_extract(sentence, opening, 1)), *named))
 
-    found = F.flatten(F.transform(F.filter(sentences(F.col("text")), _has_cue), ids))
-    cue = _has_cue(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
-    docs = docs.withColumn("licence_sentences", F.when(cue, found).otherwise(F.expr("cast(array() as array<string>)")))
-    line = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))
+    found = F.flatten(F.transform(F.filter(sentences(F.col("text")), lambda x: x.rlike(CUES)), ids))
+    docs = docs.withColumn("licence_sentences", F.when(F.lower("text").rlike(CUES), found).otherwise(F.expr("cast(array() as array<string>)")))
 
-    def met(licence: str) -> Column:
+    def met(line: Column, licence: str) -> Column:
         return line.rlike("|".join(".*".join(f" {s} " for s in way) for way in RULES[licence]))
 
-    rules = [F.when(met(x) & ~met(PART_OF[x]) if x in PART_OF else met(x), F.lit(x)) for x in RULES]
-    return docs.withColumn("licences", F.array_compact(F.array(*rules)))
+    def fulfilled(line: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(met(line, x) & ~met(line, PART_OF[x]) if x in PART_OF else met(line, x), F.lit(x)) for x in RULES]))
+
+    # As an element of an array the line is made once, not once for each rule.
+    line = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))
+    return docs.withColumn("licences", F.element_at(F.transform(F.array(line), fulfilled), 1))

@@ -179,7 +179,7 @@ def test_licences(spark, empty):
     found = [row["licences"] for row in licences.scan_licences(docs).orderBy("doc_id").collect()]
     assert found == [["MIT"], ["Apache-2.0", "all-rights-reserved"], [], [], [], []]
     assert licences.scan_licences(empty).count() == 0
-    assert all(any(cue in sentence for cue in licences.CUES) for sentence in licences.SENTENCES.values())
+    assert all(re.search(licences.CUES, f"{sentence} ") for sentence in licences.SENTENCES.values())
 
 
 GNU = """
