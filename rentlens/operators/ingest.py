@@ -338,3 +338,39 @@ def hourly_report(classified: DataFrame, state: DataFrame, history: DataFrame) -
         (F.lit(state.count()) + F.sum("new_listings").over(so_far)).cast("long").alias("total_listings"),
         (F.lit(history.count()) + F.sum("accepted").over(so_far)).cast("long").alias("total_snapshots"),
     )
+
+
+HISTORY_BEHIND = "history behind"
+
+
+def reconcile(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare each listing's current rent with its latest snapshot, by whole seconds.
+
+    One row per listing found in either table. A run updates the listings first and then
+    appends to the history, so a run that died in between leaves its listings with the
+    status "history behind". The history is reduced to one row per listing, partly before
+    the shuffle, so neither repeated snapshots nor a listing with very many matter.
+    """
+    key = ["source", "external_id"]
+    at = F.date_trunc("second", "collected_at")
+    last = history.groupBy(*key).agg(F.max(F.struct(at.alias("at"), "monthly_rent")).alias("_last"))
+    last = last.select(*key, F.col("_last.monthly_rent").alias("snapshot_rent"), F.col("_last.at").alias("last_snapshot_at"))
+    state = listings.select(
+        *key, F.col("monthly_rent").alias("listing_rent"), F.date_trunc("second", "last_seen_at").alias("last_seen_at"), F.lit(True).alias("_listed")
+    )
+    status = (
+        F.when(F.col("_listed").isNull(), "no listing")
+        .when(F.col("last_snapshot_at").isNull() | (F.col("last_snapshot_at") < F.col("last_seen_at")), HISTORY_BEHIND)
+        .when(F.col("last_snapshot_at") > F.col("last_seen_at"), "listing behind")
+        .when(~F.col("listing_rent").eqNullSafe(F.col("snapshot_rent")), "rent differs")
+        .otherwise("ok")
+    )
+    return state.join(last, key, "full").select(
+        *key, "listing_rent", "last_seen_at", "snapshot_rent", "last_snapshot_at", status.alias("status")
+    )
+
+
+def missing_snapshots(report: DataFrame) -> DataFrame:
+    """The snapshots that the history lacks by a report of ``reconcile``; a listing without a rent has none."""
+    lacking = report.filter((F.col("status") == HISTORY_BEHIND) & F.col("listing_rent").isNotNull())
+    return lacking.select("source", "external_id", F.col("listing_rent").alias("monthly_rent"), F.col("last_seen_at").alias("collected_at"))

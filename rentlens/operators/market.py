@@ -334,3 +334,33 @@ def listing_lifetimes(snapshots: DataFrame) -> DataFrame:
         "snapshots",
         F.coalesce("price_changes", F.lit(0)).cast("long").alias("price_changes"),
     )
+
+
+def daily_supply(snapshots: DataFrame) -> DataFrame:
+    """Listings on the market per day, how many came and went, and their median rent.
+
+    A listing is on the market from its first snapshot's day to its last one's, with the
+    rent of its latest snapshot so far; days without any snapshot have no row. Listings
+    become steps (one more, or one less, with this rent from this day on), and the steps
+    are added up per rent. So after the first grouping the rows grow with rents and days,
+    whatever the number of listings and however long they stay.
+    """
+    key = ["source", ID]
+    latest = snapshots.filter(F.col(TS).isNotNull()).groupBy(*key, F.to_date(TS).alias("day")).agg(F.max(F.struct(TS, RENT))[RENT].alias(RENT))
+    of_listing = Window.partitionBy(*key).orderBy("day")  # one row per day
+    stays = latest.select("day", RENT, F.lag("day").over(of_listing).isNull().alias("_new"), F.lead("day").over(of_listing).alias("_next"))
+    none = F.lit(0)
+    start = F.struct("day", F.lit(1).alias("n"), F.lit(1).alias("seen"), F.col("_new").cast("int").alias("appeared"), F.col("_next").isNull().cast("int").alias("gone"))
+    stop = F.struct(F.coalesce("_next", F.date_add("day", 1)).alias("day"), F.lit(-1).alias("n"), none.alias("seen"), none.alias("appeared"), none.alias("gone"))
+    steps = stays.select(RENT, F.inline(F.array(start, stop))).groupBy(RENT, "day").agg(*[F.sum(c).alias(c) for c in ("n", "seen", "appeared", "gone")])
+    of_rent = Window.partitionBy(RENT).orderBy("day")  # one row per day
+    levels = steps.withColumns({"n": F.sum("n").over(of_rent), "_next": F.lead("day").over(of_rent)}).filter("n > 0")
+    days = levels.withColumn("_day", F.explode(F.sequence("day", F.date_sub("_next", 1))))
+    first = F.col("_day") == F.col("day")
+    return days.groupBy(F.col("_day").alias("day")).agg(
+        F.sum("n").alias("active"),
+        F.sum(F.when(first, F.col("appeared")).otherwise(0)).alias("appeared"),
+        F.sum(F.when(first, F.col("gone")).otherwise(0)).alias("last_seen"),
+        rounded_long(F.percentile(RENT, 0.5, F.col("n"))).alias("median_rent"),
+        F.max(first & (F.col("seen") > 0)).alias("_seen"),
+    ).filter("_seen").drop("_seen")

@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.operators import comparables
 from rentlens.operators import market as m
+from rentlens.operators.ingest import scan_tables
+from rentlens.operators.training_data import eligible_listings
+from rentlens.plans.ingest import SCAN_TABLES_SQL
+from rentlens.plans.training_data import ELIGIBLE_LISTINGS_SQL
 from rentlens.session import read_table
 
 
@@ -95,6 +100,58 @@ def rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.rent_trend(snapshots(spark, data_dir), read_table(spark, data_dir, "listings"))
 
 
+def daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: listings on the market, those that came and went, and the median rent."""
+    return m.daily_supply(snapshots(spark, data_dir))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k nearest current offers with as many rooms for every located listing."""
+    scanned = scan_tables(read_table(spark, data_dir, "listings"))
+    return comparables.comparable_listings(scanned, eligible_listings(scanned), k)
+
+
+DAILY_SUPPLY_SQL = """
+WITH latest AS (
+  SELECT source, external_id, CAST(collected_at AS DATE) AS day, monthly_rent
+  FROM price_snapshots
+  QUALIFY row_number() OVER (PARTITION BY source, external_id, CAST(collected_at AS DATE) ORDER BY collected_at DESC, monthly_rent DESC) = 1
+), spans AS (
+  SELECT source, external_id, min(day) AS first_day, max(day) AS last_day FROM latest GROUP BY ALL
+), active AS (
+  SELECT d.day, s.*
+  FROM (SELECT DISTINCT day FROM latest) d JOIN spans s ON d.day BETWEEN s.first_day AND s.last_day
+)
+SELECT a.day, count(*) AS active,
+       count(*) FILTER (a.day = a.first_day) AS appeared,
+       count(*) FILTER (a.day = a.last_day) AS last_seen,
+       CAST(round_even(quantile_cont(l.monthly_rent, 0.5), 0) AS BIGINT) AS median_rent
+FROM active a ASOF JOIN latest l
+  ON a.source = l.source AND a.external_id = l.external_id AND a.day >= l.day
+GROUP BY a.day
+"""
+
+COMPARABLE_LISTINGS_SQL = f"""
+WITH flats AS (
+  SELECT * FROM ({SCAN_TABLES_SQL})
+  WHERE rooms IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+), offers AS (
+  SELECT f.* FROM flats f SEMI JOIN ({ELIGIBLE_LISTINGS_SQL}) e USING (source, external_id)
+), pairs AS (
+  SELECT f.source, f.external_id, o.source AS comp_source, o.external_id AS comp_external_id,
+         2 * 6371000.0 * asin(sqrt(least(1.0, pow(sin((radians(o.latitude) - radians(f.latitude)) / 2), 2)
+           + cos(radians(f.latitude)) * cos(radians(o.latitude)) * pow(sin((radians(o.longitude) - radians(f.longitude)) / 2), 2)))) AS distance_m,
+         o.monthly_rent AS comp_rent,
+         CASE WHEN o.area > 0 AND NOT isnan(o.area) THEN o.monthly_rent / o.area END AS comp_rent_m2
+  FROM flats f JOIN offers o ON f.rooms = o.rooms AND (f.source <> o.source OR f.external_id <> o.external_id)
+)
+SELECT source, external_id,
+       CAST(row_number() OVER (PARTITION BY source, external_id ORDER BY distance_m, comp_source, comp_external_id) AS INTEGER) AS rank,
+       comp_source, comp_external_id, distance_m, comp_rent, comp_rent_m2
+FROM pairs
+QUALIFY rank <= 10
+"""
+
 RENT_TREND_SQL = """
 WITH rooms AS (SELECT DISTINCT source, external_id, rooms FROM listings),
 months AS (

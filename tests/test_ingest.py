@@ -12,6 +12,7 @@ CASES = [
     ("normalize_feed", jobs.NORMALIZE_FEED_SQL),
     ("ingest_sources", jobs.INGEST_SOURCES_SQL),
     ("scan_tables", jobs.SCAN_TABLES_SQL),
+    ("reconcile_stores", jobs.RECONCILE_STORES_SQL),
     ("backfill_location", jobs.BACKFILL_LOCATION_SQL),
     ("upsert_listings", jobs.UPSERT_LISTINGS_SQL),
     ("append_snapshots", jobs.APPEND_SNAPSHOTS_SQL),

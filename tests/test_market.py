@@ -1,6 +1,9 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import comparables
 from rentlens.operators import market as m
 from rentlens.plans import market as jobs
 from tests.oracle import assert_same
@@ -22,6 +25,8 @@ CASES = [
     ("price_changes", jobs.PRICE_CHANGES_SQL, False),
     ("listing_lifetimes", jobs.LISTING_LIFETIMES_SQL, False),
     ("rent_trend", jobs.RENT_TREND_SQL, False),
+    ("daily_supply", jobs.DAILY_SUPPLY_SQL, False),
+    ("comparable_listings", jobs.COMPARABLE_LISTINGS_SQL, False),
 ]
 
 
@@ -129,3 +134,35 @@ def test_rent_trend_does_not_bridge_a_missing_month(spark):
         ("2023-12", 2, 1, 100, None, None, None), ("2024-01", 2, 1, 130, 100, 30, 30.0),
         ("2024-01", None, 1, 9, None, None, None), ("2024-03", 2, 1, 170, None, None, None),
     ]
+
+
+def test_comparables_at_poles_date_line_and_crowded_points(spark):
+    """Every flat gets its nearest others, wherever it is and however many share a point."""
+    places = [(90.0, 0.0), (89.9, 180.0), (0.0, 180.0), (0.0, -180.0), (0.0, -179.9), (-90.0, 5.0), (55.7, 37.6), (55.7, 37.60001)] + [(55.75, 37.6)] * 30
+    rows = [("a", f"{i:02}", 2, lat, lon, 100 + i, 0.0 if i % 2 else 10.0) for i, (lat, lon) in enumerate(places)]
+    odd = [("a", "x", None, 1.0, 1.0, 1, 1.0), ("a", "y", 2, float("nan"), 1.0, 1, 1.0), ("a", "z", 3, 1.0, 1.0, 1, None)]
+    flats = spark.createDataFrame(rows + odd, "source string, external_id string, rooms int, latitude double, longitude double, monthly_rent long, area double")
+    found = {}
+    for r in comparables.comparable_listings(flats, flats, k=3).orderBy("external_id", "rank").collect():
+        found.setdefault(r["external_id"], []).append(r)
+    assert found.keys() == {r[1] for r in rows}
+
+    def apart(a, b):
+        p, q = math.radians(a[3]), math.radians(b[3])
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[4] - a[4]) / 2) ** 2
+        return 2 * 6_371_000 * math.asin(math.sqrt(min(h, 1.0)))
+
+    for row in rows:
+        want = sorted(apart(row, other) for other in rows if other is not row)[:3]
+        assert [r["distance_m"] for r in found[row[1]]] == pytest.approx(want, abs=1e-3)
+    assert [r["comp_external_id"] for r in found["08"]] == ["09", "10", "11"] and [r["comp_external_id"] for r in found["37"]] == ["08", "09", "10"]
+    assert [r["comp_rent_m2"] for r in found["08"]] == [None, 11.0, None]
+    assert comparables.comparable_listings(flats.limit(0), flats).isEmpty()
+
+
+def test_daily_supply_fills_days_without_snapshots_of_a_listing(spark):
+    rows = [("a", "1", 10, "2024-01-01 23:59:59"), ("a", "1", 30, "2024-01-04 00:00:00"), ("a", "1", 20, "2024-01-04 00:00:00"), ("a", "2", 21, "2024-01-02 10:00:00"), ("b", "1", 5, "2024-01-06 10:00:00")]
+    snaps = spark.createDataFrame(rows * 2, "source string, external_id string, monthly_rent long, t string").withColumn("collected_at", F.to_timestamp("t"))
+    got = [(str(r[0]), *r[1:]) for r in m.daily_supply(snaps).orderBy("day").collect()]
+    assert got == [("2024-01-01", 1, 1, 0, 10), ("2024-01-02", 2, 1, 1, 16), ("2024-01-04", 1, 0, 1, 30), ("2024-01-06", 1, 1, 1, 5)]
+    assert m.daily_supply(snaps.limit(0)).isEmpty()
