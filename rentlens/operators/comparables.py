@@ -43,6 +43,23 @@ def _cube(level: Column, *shift: int) -> Column:
     return F.struct(level.alias("level"), *at)
 
 
+def _side(level: str) -> Column:
+    return SIDE_M * F.pow(F.lit(2.0), F.col(level))
+
+
+def _square(x: Column) -> Column:
+    return x * x
+
+
+def _to_cube(side: Column, farthest: bool) -> Column:
+    """Squared distance from x, y, z to the farthest corner, or the nearest point, of the cube cx, cy, cz."""
+    total = F.lit(0.0)
+    for c in "xyz":
+        below, above = F.col(c) - F.col(f"c{c}") * side, (F.col(f"c{c}") + 1) * side - F.col(c)
+        total += _square(F.greatest(below, above) if farthest else F.greatest(-below, -above, F.lit(0.0)))
+    return total
+
+
 def _all_cubes() -> Column:
     return F.inline(F.transform(F.sequence(F.lit(0), F.lit(TOP)), lambda level: _cube(level)))
 
@@ -64,7 +81,9 @@ def comparable_listings(flats: DataFrame, offers: DataFrame, k: int = 10) -> Dat
     )
     offers = offers.withColumn("_n", F.row_number().over(at_point)).filter(F.col("_n") <= k + 1)
     offers = _with_place(offers.select(*POINT, offer.alias("offer")))
-    points = _with_place(flats.select(*POINT).distinct())
+    # A fixed number of partitions: points are small, but the work on each is not.
+    slots = int(flats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = _with_place(flats.select(*POINT).repartition(slots, *POINT).distinct())
 
     # The level of the smallest cube with more than k offers; looked up once per smallest cube.
     own = ["rooms", "bx", "by", "bz"]
@@ -72,17 +91,17 @@ def comparable_listings(flats: DataFrame, offers: DataFrame, k: int = 10) -> Dat
     levels = points.select(*own).distinct().select(*own, _all_cubes()).join(full, ["rooms", *CUBE]).groupBy(*own).agg(F.min("level").alias("_full"))
     points = points.join(levels, own, "left")
 
-    # Search the next level, where the cubes around reach farther than the full cube's diagonal.
-    around = [(i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)]
+    # No more than the full cube's farthest corner away; the cubes around, on the next level, reach that far.
+    points = points.select(*POINT, "x", "y", "z", "bx", "by", "bz", "_full", F.inline(F.array(_cube(F.coalesce("_full", F.lit(TOP))))))
+    reach = F.when(F.col("_full").isNotNull(), _to_cube(_side("level"), farthest=True) * 1.001 + 1.0).otherwise(float("inf"))
+    points = points.withColumn("_reach", reach).drop(*CUBE)
     level = F.least(F.coalesce("_full", F.lit(TOP)) + 1, F.lit(TOP))
-    reach = F.coalesce(3.001 * F.pow(SIDE_M * F.pow(F.lit(2.0), F.col("_full")), 2), F.lit(float("inf")))
-    wanted = points.withColumns({"_level": level, "_reach": reach}).select(
-        *POINT, "x", "y", "z", "_reach", F.inline(F.array(*[_cube(F.col("_level"), *shift) for shift in around]))
-    )
+    around = F.array(*[_cube(level, i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)])
+    wanted = points.select(*POINT, "x", "y", "z", "_reach", F.inline(around)).filter(_to_cube(_side("level"), farthest=False) <= F.col("_reach"))
     there = offers.select(
         "rooms", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), *[F.col(c).alias(f"_{c}") for c in "xyz"], "offer", _all_cubes()
     )
-    apart = sum((F.pow(F.col(c) - F.col(f"_{c}"), 2) for c in "xyz"), F.lit(0.0))
+    apart = sum((_square(F.col(c) - F.col(f"_{c}")) for c in "xyz"), F.lit(0.0))
     pairs = wanted.join(there, ["rooms", *CUBE]).filter(apart <= F.col("_reach"))
     pairs = pairs.select(*POINT, geo.haversine_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")).alias("distance_m"), "offer")
     nearest = Window.partitionBy(*POINT).orderBy("distance_m", "offer.comp_source", "offer.comp_external_id")
