@@ -26,7 +26,7 @@ from rentlens.operators import monitoring as mon
 from rentlens.operators import scoring as sc
 from rentlens.operators import spatial
 from rentlens.schemas import LISTING_COLUMNS, SNAPSHOT_COLUMNS
-from rentlens.session import new_run_dir, use_utc
+from rentlens.session import new_run_dir, table_pattern, use_utc
 from rentlens.sources.feed import feed_stream_source
 from rentlens.sources.tables import VersionedTable, batch_version, read_if_present
 
@@ -134,7 +134,7 @@ def run_stream_market(
 
 def stream_market(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun.fresh(spark, "market")
-    run_stream_market(spark, data_dir, "price_snapshots.parquet", run)
+    run_stream_market(spark, table_pattern(data_dir, "price_snapshots"), "*", run)
     return latest_per_key(spark, run.output, ["time"])
 
 
@@ -295,7 +295,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_run_dir(spark, "streams/ingest")
     sink = run_stream_ingest(
-        spark, data_dir, "raw_ads.parquet", read_table(spark, data_dir, "listings"), root, f"{root}/checkpoint"
+        spark, table_pattern(data_dir, "raw_ads"), "*", read_table(spark, data_dir, "listings"), root, f"{root}/checkpoint"
     )
     return sink.state().select(*LISTING_COLUMNS)
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rentlens.config import FEATURES
 from rentlens.operators import ingest as ing
+from rentlens.operators import scoring as sc
 from rentlens.plans import market as market_jobs
 from rentlens.streaming import jobs as streams
 from tests.oracle import assert_same
@@ -121,8 +122,6 @@ def test_scoring_stream_reloads_champion_between_batches(spark, sf_mid):
     # A restart with nothing new scores nothing again.
     streams.run_stream_scoring(spark, f"{work}/landing", "*.parquet", calls.schema, champion, load, stations, run, files_per_batch=1)
     assert spark.read.parquet(run.output).count() == out.count()
-    from rentlens.operators import scoring as sc
-
     assert out.count() == sc.explode_batches(calls).count()
 
 
@@ -144,3 +143,12 @@ def test_market_stream_over_month_folders(spark, sf_mid):
 
 def test_monitoring_stream_matches_sql(spark, sf_mid):
     assert_same(streams.stream_monitoring(spark, sf_mid), sf_mid, streams.STREAM_MONITORING_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
+    for name in ("price_snapshots", "call_log", "raw_ads", "score_batches", "listings", "metro_stations", "model_runs"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_market, streams.stream_ingest):
+        got, expected = job(spark, str(tmp_path)), job(spark, sf_small)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).isEmpty()
