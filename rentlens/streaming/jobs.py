@@ -183,7 +183,7 @@ def run_stream_monitoring(spark: SparkSession, folder: str, file_glob: str, run:
 
 def stream_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun.fresh(spark, "monitoring")
-    run_stream_monitoring(spark, data_dir, "call_log.parquet", run)
+    run_stream_monitoring(spark, table_pattern(data_dir, "call_log"), "*", run)
     return latest_per_key(spark, run.output, ["window_start"])
 
 

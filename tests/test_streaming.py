@@ -148,7 +148,7 @@ def test_monitoring_stream_matches_sql(spark, sf_mid):
 def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
     for name in ("price_snapshots", "call_log", "raw_ads", "score_batches", "listings", "metro_stations", "model_runs"):
         spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    for job in (streams.stream_market, streams.stream_ingest):
+    for job in (streams.stream_market, streams.stream_monitoring, streams.stream_ingest):
         got, expected = job(spark, str(tmp_path)), job(spark, sf_small)
         assert got.count() == expected.count() > 0
         assert got.exceptAll(expected).isEmpty()
