@@ -362,7 +362,7 @@ def stream_scoring(
     run = StreamRun.fresh(spark, "scoring")
     registry = registry or registry_of(spark, data_dir)
     run_stream_scoring(
-        spark, data_dir, "score_batches.parquet", calls.schema, registry.champion,
+        spark, table_pattern(data_dir, "score_batches"), "*", calls.schema, registry.champion,
         lambda row: load_champion(spark, data_dir, row, params, registry),
         read_table(spark, data_dir, "metro_stations"), run,
     )

@@ -2,7 +2,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rentlens.config import FEATURES
+from rentlens.config import FEATURES, TrainingParams
 from rentlens.operators import ingest as ing
 from rentlens.operators import scoring as sc
 from rentlens.plans import market as market_jobs
@@ -146,9 +146,12 @@ def test_monitoring_stream_matches_sql(spark, sf_mid):
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
+    params = TrainingParams(max_rounds=1, patience=1)
     for name in ("price_snapshots", "call_log", "raw_ads", "score_batches", "listings", "metro_stations", "model_runs"):
         spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     for job in (streams.stream_market, streams.stream_monitoring, streams.stream_ingest):
         got, expected = job(spark, str(tmp_path)), job(spark, sf_small)
         assert got.count() == expected.count() > 0
         assert got.exceptAll(expected).isEmpty()
+    calls = spark.read.parquet(f"{sf_small}/score_batches.parquet")
+    assert streams.stream_scoring(spark, str(tmp_path), params).count() == sc.explode_batches(calls).count() > 0
