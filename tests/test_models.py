@@ -1,10 +1,12 @@
 import hashlib
+import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rentlens.config import FEATURES, TrainingParams
+from rentlens.config import CATEGORICAL_FEATURES, FEATURES, TrainingParams
 from rentlens.operators import modeling as mdl
 from rentlens.plans import models as jobs
 
@@ -110,3 +112,41 @@ def test_prediction_errors_mean_is_mae(spark, sf_mid):
     mean = errors.agg(F.avg("abs_error")).first()[0]
     mae = jobs.train_rent_model(spark, sf_mid, FAST).first().mae
     assert round(mean, 2) == pytest.approx(mae, abs=0.006)
+
+
+def _rows_on_a_slope(spark, n=400):
+    """Flats made up for the test: the rent follows the area."""
+    split = F.when(F.col("id") % 5 == 0, "test").when(F.col("id") % 5 == 1, "validation").otherwise("train")
+    rows = spark.range(n, numPartitions=40).withColumns({f: F.lit(1.0) for f in FEATURES if f not in CATEGORICAL_FEATURES})
+    rows = rows.withColumns({f: F.lit("a") for f in CATEGORICAL_FEATURES}).withColumn("area", 20.0 + F.col("id") * 7 % 97)
+    return rows.withColumns({"label": F.col("area") * 1000.0 + F.col("id") % 11, "split": split})
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    rows = _rows_on_a_slope(spark)
+    long, short = (mdl.fit_rent_model(rows, TrainingParams(max_rounds=n, patience=n, keep_best=False)) for n in (6, 3))
+    cut = mdl.first_trees(long.pipeline.stages[-2], 3)
+    assert cut.getNumTrees == 3
+    long.pipeline.stages[-2] = cut
+    assert long.transform(rows).select("id", "prediction").exceptAll(short.transform(rows).select("id", "prediction")).isEmpty()
+
+
+def test_boosting_runs_once_and_in_few_tasks(spark, monkeypatch):
+    parts = []
+
+    class Recorded(GBTRegressor):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(mdl, "GBTRegressor", Recorded)
+    monkeypatch.setattr(mdl, "stop_point", lambda trace, patience: (2, 4))  # the best round lies before the last
+    model = mdl.fit_rent_model(_rows_on_a_slope(spark), TrainingParams(max_rounds=5, patience=2))
+    assert model.rounds == 2 == model.pipeline.stages[-2].getNumTrees
+    assert len(parts) == 1 and parts[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_separate_fits_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)
+    waits = mdl.side_by_side(spark, [both.wait, both.wait])
+    assert sorted(w.result() for w in waits) == [0, 1]
