@@ -67,6 +67,35 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(held) if held else None
 
 
+def _repeated(words: Words, ids: np.ndarray, owners: pa.Table, window: int) -> np.ndarray:
+    """Whether each word lies in a window that a text with a smaller id has, here or among the owners."""
+    hashes, start = sequence_hashes(words.hashes(), words.first, window)
+    hashes = hashes.view(np.int64)
+    owner = ids[np.searchsorted(words.first, start, "right") - 1]
+    keys, least, _ = _least(np.r_[hashes, _column(owners, "h")], np.r_[owner, _column(owners, "least")])
+    start = start[least[np.searchsorted(keys, hashes)] < owner]
+    covered = np.zeros(len(words.starts) + 1, np.int32)
+    np.add.at(covered, start, 1)
+    np.subtract.at(covered, start + window, 1)
+    return np.cumsum(covered, dtype=np.int32)[:-1] > 0
+
+
+def _without(words: Words, gone: np.ndarray) -> pa.LargeStringArray:
+    """The texts without the marked words and the white space after them.
+
+    Lengths are summed over words: a sum over bytes would take eight times the text's memory.
+    """
+    until = np.r_[words.starts[1:], len(words.data)]
+    some = np.diff(words.first) > 0
+    until[words.first[1:][some] - 1] = words.bounds[1:][some]
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    np.add.at(edges, words.starts[gone], 1)
+    np.subtract.at(edges, until[gone], 1)
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    lost = np.r_[0, np.cumsum(np.where(gone, until - words.starts, 0))][words.first]
+    return pa.LargeStringArray.from_buffers(len(words.bounds) - 1, pa.py_buffer(words.bounds - lost), pa.py_buffer(words.data[kept]))
+
+
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut from each text the words of windows that a document with a smaller doc_id has.
 
@@ -123,27 +152,12 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(_column(table, "batch")[chosen]), pa.array(hashes[chosen]), pa.array(least[chosen])], names=["batch", "h", "least"])
 
     def cut(table: pa.Table, owners: pa.Table) -> pa.Table:
-        words, ids = _words(table), _ids(table)
-        hashes, start = sequence_hashes(words.hashes(), words.first, window)
-        owner = ids[np.searchsorted(words.first, start, "right") - 1]
-        keys, least, _ = _least(np.r_[hashes.view(np.int64), _column(owners, "h")], np.r_[owner, _column(owners, "least")])
-        start = start[least[np.searchsorted(keys, hashes.view(np.int64))] < owner]
-        covered = np.zeros(len(words.starts) + 1, np.int64)
-        np.add.at(covered, start, 1)
-        np.subtract.at(covered, start + window, 1)
-        gone = np.cumsum(covered)[:-1] > 0
+        words = _words(table)
+        gone = _repeated(words, _ids(table), owners, window)
         removed = np.diff(np.r_[0, np.cumsum(gone)][words.first])
         texts = table["text"]
         if gone.any():
-            until = np.r_[words.starts[1:], len(words.data)]
-            last = words.first[1:][np.diff(words.first) > 0] - 1
-            until[last] = words.bounds[1:][np.diff(words.first) > 0]
-            edges = np.zeros(len(words.data) + 1, np.int8)
-            np.add.at(edges, words.starts[gone], 1)
-            np.subtract.at(edges, until[gone], 1)
-            kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
-            offsets = np.r_[0, np.cumsum(kept)][words.bounds]
-            left = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(words.data[kept]))
+            left = _without(words, gone)
             texts = pc.if_else(texts.is_valid(), left.cast(pa.string()), None)
         return pa.table({"text": texts, "n_words": np.diff(words.first), "n_removed": removed, "rest": table["rest"]})
 

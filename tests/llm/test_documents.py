@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from rentlens.llm import languages, licences, near_duplicates, packing, pieces, quality, secrets, substrings
 from rentlens.llm.tokens import split_before_space, tokenizer_file
+from rentlens.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +91,18 @@ def test_remove_repeats(docs, empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_cutting_words_takes_little_memory():
+    text = "some words, " * 200_000
+    words = split_words(pa.array([text, None, "", text]))
+    gone = np.arange(len(words.starts)) % 2 == 1
+    tracemalloc.start()
+    left = substrings._without(words, gone)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert left.to_pylist() == ["some " * 200_000, "", "", "some " * 200_000]
+    assert peak < 10 * len(words.data)
+
+
 def test_packing_round_trip(docs, empty):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), window=256).collect()
