@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.storage import stored
 
 
-def _towards_least(edges: DataFrame) -> DataFrame:
-    """Replace each link (a, b) by (b, the least id next to a), and link a to it too."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return edges.join(least, "a").select("a", "b", "least")
+def _beside_least(edges: DataFrame) -> DataFrame:
+    """The distinct links (a, b), each with the least id next to a; they move between tasks once."""
+    return edges.repartition("a").distinct().withColumn("least", F.min("b").over(Window.partitionBy("a")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,14 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct())
     before = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
-        small = _towards_least(large)
-        edges = stored(
-            small.select("a", F.col("least").alias("b"))
-            .unionByName(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-            .distinct()
-        )
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        large = _beside_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
+        small = _beside_least(large)
+        edges = stored(small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

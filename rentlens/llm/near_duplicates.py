@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.graph import components
@@ -143,6 +143,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def _with_centre(rows: DataFrame, key: str) -> DataFrame:
+    """Add the node with the most company among those with the same key."""
+    return rows.withColumn("centre", F.max_by("node", F.struct("company", "node")).over(Window.partitionBy(key)))
+
+
+def _links_of(groups: DataFrame) -> DataFrame:
+    """The fewest links that hold the groups together."""
+    return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _pairs(rows: DataFrame, centre: str) -> DataFrame:
     return rows.where(F.col(centre) != F.col("node")).select(F.least(centre, "node").alias("a"), F.greatest(centre, "node").alias("b"))
 
@@ -228,28 +238,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(_sign(texts, size))
     equal = signed.where("doc_id is not null and n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
-    alone = signed.join(equal.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").where("n_shingles > 0")
-    members = alone.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
-    members = stored(members.join(shared, "bucket"))
-    company = members.groupBy("node").agg(F.sum("company").alias("company"))
+    alone = signed.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
+    members = alone.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).repartition("bucket").distinct()
+    members = members.withColumn("company", F.count("*").over(Window.partitionBy("bucket"))).where("company > 1")
+    members = stored(members.withColumn("company", F.sum("company").over(Window.partitionBy("node"))))
+    company = members.select("node", "company").distinct()
     sets = stored(_full_sets(texts.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), size))
-    members = members.select("bucket", "node")
-    centres = members.join(company, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
     same = signed.join(equal, ["f1", "f2"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
-    links = stored(_similar(_pairs(members.join(centres, "bucket"), "centre").distinct(), sets, percent))
+    links = stored(_similar(_pairs(_with_centre(members, "bucket"), "centre").distinct(), sets, percent))
     groups = components(links)
     # Finish the buckets that hold several groups.
     grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    unfinished = members.join(mixed, "bucket", "left_semi").select("node").distinct()
+    bucket = Window.partitionBy("bucket")
+    mixed = grouped.select("node", (F.min("component").over(bucket) != F.max("component").over(bucket)).alias("mixed"))
+    unfinished = mixed.where("mixed").select("node").distinct()
     rare = stored(_rarest(stored(sets.join(unfinished, "node", "left_semi")), percent))
-    centres = rare.join(company, "node").groupBy("shingle").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
-    links = links.unionByName(stored(_similar(_pairs(rare.join(centres, "shingle"), "centre").distinct(), sets, percent)))
+    met = _with_centre(rare.select("shingle", "node").join(company, "node"), "shingle")
+    links = _links_of(groups).unionByName(stored(_similar(_pairs(met, "centre").distinct(), sets, percent)))
     groups = components(links)
     found = stored(_similar(stored(_pairs_apart(rare, groups, percent)), sets, percent))
     if not found.isEmpty():
-        groups = components(links.unionByName(found))
+        groups = components(_links_of(groups).unionByName(found))
     # Documents with equal sets follow the one that stood for them.
     groups = groups.select(F.col("node").alias("b"), "component")
     followed = same.unionByName(same.select(F.col("b").alias("a"), "b")).distinct().join(groups, "b", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rentlens.llm import neighbours, vector_duplicates
+from rentlens.llm import graph, neighbours, vector_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -67,3 +67,23 @@ def test_nearest_neighbours(spark, table):
     few = vectors.where("vec_id < 3")
     assert neighbours.nearest_neighbours(few, few, k=5).count() == 6
     assert neighbours.nearest_neighbours(spark.createDataFrame([], SCHEMA), few).count() == 0
+
+
+def test_groups_of_links_move_them_three_times_a_round(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(k, k + 1) for k in range(1000, 1040)] + [(7, None)]
+    moves, keep = [], graph.stored
+
+    def counted(df):
+        moves.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return keep(df)
+
+    monkeypatch.setattr(graph, "stored", counted)
+    found = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    least = {n: n for a, b in links if b is not None and a != b for n in (a, b)}
+    for _ in least:
+        for a, b in links:
+            if a in least and b in least:
+                least[a] = least[b] = min(least[a], least[b])
+    assert found == least
+    assert len(moves) > 2 and max(moves) <= 3
