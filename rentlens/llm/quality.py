@@ -29,12 +29,19 @@ TELLING = math.log(10)  # and its least size; long texts hold many words that ar
 LABELLED = 100_000  # documents that a model learns from, about; more labels are thinned by a hash of doc_id
 SHRINK = 20.0  # documents that the level above counts as
 
-_KIND = np.zeros(256, np.int64)  # 1 symbol, 2 digit, 3 capital letter
+_KIND = np.zeros(256, np.int8)  # 1 symbol, 2 digit, 3 capital letter
 _KIND[33:127] = 1
 _KIND[[ord(c) for c in ".,'-"]] = 0
 _KIND[48:58], _KIND[65:91], _KIND[97:123] = 2, 3, 0
 
 
+def _count_kinds(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many symbols, digits and capital letters each data[low:high] has, a row for each kind."""
+    kinds = _KIND[data]
+    places = (np.flatnonzero(kinds == k) for k in (1, 2, 3))
+    return np.stack([np.searchsorted(at, high) - np.searchsorted(at, low) for at in places])
+
+
 def text_marks(docs: DataFrame, telling: list[int] | None = None) -> DataFrame:
     """doc_id, site, marks (the class of each of MARKS) and words (the cells of its distinct words).
 
@@ -57,12 +64,11 @@ def text_marks(docs: DataFrame, telling: list[int] | None = None) -> DataFrame:
                 bounds = np.searchsorted(told, np.arange(part.num_rows + 1) * CELLS).astype(np.int32)
                 present = pa.ListArray.from_arrays(bounds, (told % CELLS).astype(np.int32))
                 count, owner, size = np.maximum(np.diff(words.first), 1), words.owners(), words.ends - words.starts
-                kinds = np.stack([np.r_[0, np.cumsum(_KIND[words.data] == k)] for k in (1, 2, 3)])
                 filled = np.flatnonzero(np.diff(words.first))
                 shares = np.zeros((part.num_rows, len(MARKS)))
                 if len(filled):
                     low, high = words.starts[words.first[filled]], words.ends[words.first[filled + 1] - 1]
-                    shares[filled, :3] = ((kinds[:, high] - kinds[:, low]) / (high - low)).T
+                    shares[filled, :3] = (_count_kinds(words.data, low, high) / (high - low)).T
                     hashes = words.hashes() ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                     once = np.zeros(len(hashes))
                     once[np.unique(hashes, return_index=True)[1]] = 1

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import tiktoken
 
-_MOST_WORDS = 1_000_000  # words kept per worker; later ones are encoded again each time
+_MOST_WORDS = 250_000  # words kept per worker, some 45 MB; later ones are encoded again each time
 _SPACES = "\t\r\x0b\x0c\x85\xa0                　"
 # How byte-level vocabularies of this kind cut a text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -130,7 +130,7 @@ def sequence_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np
 
 def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about size bytes of text each, one row at least."""
-    lengths = np.cumsum(pc.binary_length(batch[column].fill_null("")).to_numpy(zero_copy_only=False))
+    lengths = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = int(lengths[at - 1]) if at else 0

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rentlens.llm import languages, licences, near_duplicates, packing, pieces, quality, secrets, substrings
-from rentlens.llm.tokens import split_before_space, tokenizer_file
+from rentlens.llm.tokens import ByteTokenizer, split_before_space, tokenizer_file
 from rentlens.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -103,6 +103,26 @@ def test_cutting_words_takes_little_memory():
     assert peak < 10 * len(words.data)
 
 
+def test_counting_kinds_of_characters_takes_little_memory():
+    data = np.frombuffer(b"Some words, 12 + 3. " * 100_000, np.uint8)
+    tracemalloc.start()
+    found = quality._count_kinds(data, np.array([0, 20]), np.array([20, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [[1, 99_999], [3, 3 * 99_999], [1, 99_999]]
+    assert peak < 10 * len(data)
+
+
+def test_known_words_take_little_memory():
+    encoder = ByteTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    tracemalloc.start()
+    for k in range(0, 600_000, 1000):
+        encoder.encode([" ".join(f"w{i}" for i in range(k, k + 1000))])
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 60e6
+
+
 def test_packing_round_trip(docs, empty):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), window=256).collect()
